@@ -41,6 +41,13 @@ def _present(df: DataFrame, col: str, by: Sequence[str]) -> tuple[DataFrame, lis
     return data, keys
 
 
+def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
+    return left.join(r, cond).drop(*[f"_r_{c}" for c in keys])
+
+
 def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
                  resolve_limit: int = RESOLVE_LIMIT) -> DataFrame:
     """Value of rank ``_k`` (1-based, ascending) per row of ``targets``.
@@ -63,21 +70,21 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
         big = state.where(F.col("_m") > resolve_limit)
         if big.limit(1).count() == 0:
             break
-        joined = in_bracket(data.join(checked_broadcast(big), keys))
+        joined = in_bracket(_join(data, checked_broadcast(big), keys))
         sketch = joined.groupBy(*keys, "_k").agg(
             F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), ACCURACY).alias("_grid"))
         pos = (F.col("_k") - F.col("_below")) / F.col("_m") * GRID
         lo_i = F.greatest(F.floor(pos) - 2, F.lit(0)).cast("int")
         hi_i = F.least(F.ceil(pos) + 2, F.lit(GRID)).cast("int")
-        proposal = (big.join(sketch, [*keys, "_k"])
+        proposal = (_join(big, sketch, [*keys, "_k"])
                        .select(*keys, "_k", "_below", "_m", "_lo", "_hi",
                                F.get("_grid", lo_i).alias("_nlo"), F.get("_grid", hi_i).alias("_nhi")))
         proposal = checked_broadcast(proposal)
-        counted = (data.join(proposal, keys)
+        counted = (_join(data, proposal, keys)
                        .groupBy(*keys, "_k")
                        .agg(F.count_if(F.col("_x") < F.col("_nlo")).alias("_lt"),
                             F.count_if((F.col("_x") >= F.col("_nlo")) & (F.col("_x") <= F.col("_nhi"))).alias("_in")))
-        checked = proposal.join(counted, [*keys, "_k"])
+        checked = _join(proposal, counted, [*keys, "_k"])
         ok = (F.col("_lt") < F.col("_k")) & (F.col("_k") <= F.col("_lt") + F.col("_in")) & (F.col("_in") < F.col("_m"))
         refined = checked.select(
             *keys, "_k",
@@ -85,10 +92,10 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
             F.when(ok, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
             F.when(ok, F.col("_lt")).otherwise(F.col("_below")).alias("_below"),
             F.when(ok, F.col("_in")).otherwise(F.col("_m")).alias("_m"))
-        small = state.join(big.select(*keys, "_k"), [*keys, "_k"], "left_anti")
+        small = state.where(F.col("_m") <= resolve_limit)
         state = reliable_checkpoint(small.unionByName(refined))
 
-    joined = in_bracket(data.join(checked_broadcast(state), keys))
+    joined = in_bracket(_join(data, checked_broadcast(state), keys))
     per_value = joined.groupBy(*keys, "_k", "_below", "_x").agg(F.count(F.lit(1)).alias("_c"))
     w = (Window.partitionBy(*keys, "_k").orderBy("_x")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -120,7 +127,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     values = select_ranks(data, keys, targets)
     lo = values.withColumnRenamed("_k", "_k_lo").withColumnRenamed("_value", "_v_lo")
     hi = values.withColumnRenamed("_k", "_k_hi").withColumnRenamed("_value", "_v_hi")
-    out = (per_prob.join(lo, [*keys, "_k_lo"]).join(hi, [*keys, "_k_hi"])
+    out = (_join(_join(per_prob, lo, [*keys, "_k_lo"]), hi, [*keys, "_k_hi"])
                    .select(*keys, "probability", "_n", "_frac", "_v_lo", "_v_hi"))
     value = F.when(F.col("_frac") == 0, F.col("_v_lo")).otherwise(
         F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac"))
