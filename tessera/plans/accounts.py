@@ -44,13 +44,21 @@ def run_settle_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return settle_ledger(read_table(spark, tables, "account_ops"))
 
 
-def ledger_fold_sql(order: str) -> str:
-    """Recursive SQL that folds each account's operations in ``order`` (a SQL order list)."""
+def ledger_fold_sql(order: str, arrival: bool = False) -> str:
+    """Recursive SQL that folds each account's operations in ``order`` (a SQL order list).
+
+    With ``arrival``, the result also carries received_at and the late flag:
+    an operation is late when an earlier one in that order has a later op_ts.
+    """
+    extra_cols = ", s.received_at" if arrival else ""
+    late_col = ", s.late" if arrival else ""
     return f"""
 WITH RECURSIVE ops AS (SELECT DISTINCT op_id, account_id, op_ts, kind, amount, received_at FROM account_ops),
-seq AS (SELECT op_id, account_id, op_ts, kind, amount, lower(trim(kind)) AS k,
-               ROW_NUMBER() OVER (PARTITION BY account_id ORDER BY {order}) AS n
-        FROM (SELECT * FROM ops QUALIFY ROW_NUMBER() OVER (PARTITION BY op_id ORDER BY received_at) = 1)),
+seq AS (SELECT op_id, account_id, op_ts, received_at, kind, amount, lower(trim(kind)) AS k,
+               ROW_NUMBER() OVER (PARTITION BY account_id ORDER BY {order}) AS n,
+               COALESCE(op_ts < MAX(op_ts) OVER (PARTITION BY account_id ORDER BY {order}
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+        FROM ops),
 fold AS (
   SELECT s.account_id, s.n, s.op_id,
          CASE WHEN s.amount IS NULL THEN false WHEN s.k IN ('open', 'deposit') THEN true
@@ -65,9 +73,8 @@ fold AS (
          CAST(f.balance + CASE WHEN s.amount IS NULL THEN 0 WHEN s.k IN ('open', 'deposit') THEN s.amount
                    WHEN s.k = 'withdraw' AND s.amount <= f.balance THEN -s.amount ELSE 0 END AS DECIMAL(18,2))
   FROM fold f JOIN seq s ON s.account_id = f.account_id AND s.n = f.n + 1)
-SELECT o.op_id, o.account_id, o.op_ts, o.kind, o.amount, fold.accepted, fold.balance
-FROM fold JOIN (SELECT * FROM ops QUALIFY ROW_NUMBER() OVER (PARTITION BY op_id ORDER BY received_at) = 1) o
-  USING (op_id)
+SELECT s.op_id, s.account_id, s.op_ts{extra_cols}, s.kind, s.amount, fold.accepted, fold.balance{late_col}
+FROM fold JOIN seq s USING (op_id)
 """
 
 

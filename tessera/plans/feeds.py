@@ -78,18 +78,28 @@ FROM ({_DUCK_NEWS_ITEMS})
 
 # ---------------------------------------------------------------- merged feed
 
+def price_feed_rows(sums: DataFrame, sum_col: str, n_col: str) -> DataFrame:
+    """Feed rows from per-day exact price sums and counts.
+
+    value is the mean price; content is that mean with exactly two decimals,
+    rounded half away from zero on the exact decimal mean.
+    """
+    mean = F.col(sum_col).cast("decimal(38,10)") / F.col(n_col)
+    return sums.select(
+        "asset", "date",
+        F.round(mean, 2).cast("decimal(38,2)").cast("string").alias("content"),
+        F.lit("price_api").alias("source"), F.lit("price").alias("type"),
+        mean.cast("double").alias("value"))
+
+
 def daily_prices(points: DataFrame) -> DataFrame:
     """Mean price per asset and UTC day over the distinct (asset, epoch_ms, price) points."""
     distinct = (points.where(F.col("price").isNotNull())
                       .select("asset", "epoch_ms", "price").dropDuplicates())
     day = F.to_date(F.timestamp_millis("epoch_ms"))
-    means = distinct.groupBy("asset", day.alias("date")).agg(
-        F.avg(F.col("price").cast(PRICE_DECIMAL)).alias("_mean"))
-    return means.select(
-        "asset", "date",
-        F.round("_mean", 2).cast("decimal(38,2)").cast("string").alias("content"),
-        F.lit("price_api").alias("source"), F.lit("price").alias("type"),
-        F.col("_mean").cast("double").alias("value"))
+    sums = distinct.groupBy("asset", day.alias("date")).agg(
+        F.sum(F.col("price").cast(PRICE_DECIMAL)).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return price_feed_rows(sums, "_sum", "_n")
 
 
 def news_rows(items: DataFrame) -> DataFrame:
