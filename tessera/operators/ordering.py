@@ -1,0 +1,22 @@
+"""Sorting and previews."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | Column], tiebreak: Sequence[str | Column] = ()) -> DataFrame:
+    """Total order: ``keys`` then ``tiebreak`` columns (a range-partitioned sort)."""
+    return df.orderBy(*keys, *tiebreak)
+
+
+def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, computed as a top-k without a full sort."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def descending(*cols: str) -> list[Column]:
+    return [F.desc(c) for c in cols]
