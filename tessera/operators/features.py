@@ -121,7 +121,8 @@ def fit_features(df: DataFrame, value: str, group: str, category: str, k: int =
     over values after imputation); ``top_region`` per kept category level with
     its count and rank. Columns: param, level, number, position.
     """
-    medians = group_medians(df, value, group)
+    # The medians are a small table reused by every pass over the imputed values.
+    medians = group_medians(df, value, group).cache()
     imputed = impute_group_median(df, value, group, medians)
     bounds = exact_quantiles(imputed, value, [lower, upper])
     top = top_k_frequent(df, category, k, count_name="_count", rank_name="_rank")

@@ -1,11 +1,12 @@
 """Exact and approximate quantiles that never gather a group into one buffer.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which fails when one group is a large share of the data. The exact
-quantiles here instead *select ranks*: an approximate sketch brackets the
-wanted rank, exact counts verify the bracket, and the bracket is narrowed
-until few enough rows remain to rank them exactly with a distributed count
-per distinct value. Only small per-target tables travel between rounds.
+buffer, which fails when one group is a large share of the data. It is used
+here only after a count has shown every group to be small. Larger groups are
+handled by *selecting ranks*: an approximate sketch brackets the wanted rank,
+exact counts verify the bracket, and the bracket is narrowed until few enough
+rows remain to rank them exactly with a distributed count per distinct value.
+Only small per-target tables travel between rounds.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from tessera.session import reliable_checkpoint
 
 from tessera.operators.joins import checked_broadcast
 
-# Rows a bracket may hold before it is ranked exactly in one window.
-RESOLVE_LIMIT = 2_000_000
+# Values a group (or a rank bracket) may hold before it is ranked in one task.
+RESOLVE_LIMIT = 1_000_000
 # Grid of the sketch used to narrow a bracket, and the sketch's accuracy.
 GRID = 1000
 ACCURACY = 10_000
@@ -105,16 +106,29 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), resolve_limit: int = RESOLVE_LIMIT) -> DataFrame:
     """Exact p-quantiles of ``col`` per group, NULL and NaN skipped.
 
     With the n values sorted as x1..xn, the p-quantile lies at position
     1 + (n - 1) p, interpolated linearly between neighbours. Returns ``by``,
     ``probability``, ``value`` and ``n``; groups without values are absent.
+
+    The largest group's value count is checked first. When every group is
+    within ``resolve_limit`` values, Spark's exact ``percentile`` runs (its
+    per-group buffer is then bounded); otherwise ranks are selected by
+    bracketing (``select_ranks``), which never gathers a group.
     """
     data, keys = _present(df, col, by)
     # One row per group, reused by every later step.
     counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).cache()
+    largest = counts.agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= resolve_limit:
+        qs = data.groupBy(*keys).agg(
+            F.percentile("_x", F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
+        exploded = _join(qs, counts, keys).select(*keys, "_n", F.posexplode("_q").alias("_i", "value"))
+        prob = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
+        result = exploded.select(*keys, prob.alias("probability"), "value", F.col("_n").alias("n"))
+        return result if by else result.drop("_g")
     p_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("probability")
     per_prob = counts.select(*keys, "_n", p_rows)
     pos = F.lit(1.0) + (F.col("_n") - 1) * F.col("probability")
@@ -124,7 +138,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                                (pos - F.floor(pos)).alias("_frac"))
     targets = (per_prob.select(*keys, "_n", F.explode(F.array_distinct(F.array("_k_lo", "_k_hi"))).alias("_k"))
                        .distinct())
-    values = select_ranks(data, keys, targets)
+    values = select_ranks(data, keys, targets, resolve_limit)
     lo = values.withColumnRenamed("_k", "_k_lo").withColumnRenamed("_value", "_v_lo")
     hi = values.withColumnRenamed("_k", "_k_hi").withColumnRenamed("_value", "_v_hi")
     out = (_join(_join(per_prob, lo, [*keys, "_k_lo"]), hi, [*keys, "_k_hi"])

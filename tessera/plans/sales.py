@@ -316,22 +316,21 @@ FROM (SELECT DISTINCT country FROM purchases WHERE country IS NOT NULL)
 
 # ---------------------------------------------------------------- amount summary
 
-def summarize_column(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Min, exact quartiles, mean, max and missing count of one numeric column."""
-    spark = df.sparkSession
-    q = exact_quantiles(df, col, [0.25, 0.5, 0.75])
-    quartiles = q.groupBy().agg(*[
+def summarize_columns(columns: DataFrame) -> DataFrame:
+    """Min, exact quartiles, mean, max and missing count per ``column_name``.
+
+    ``columns`` holds (column_name, x): the values of several columns stacked,
+    so one quantile computation serves them all.
+    """
+    q = exact_quantiles(columns, "x", [0.25, 0.5, 0.75], by=["column_name"])
+    quartiles = q.groupBy("column_name").agg(*[
         F.max(F.when(F.col("probability") == p, F.col("value"))).alias(alias)
         for p, alias in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]])
-    present = F.when(~missing(col), F.col(col))
-    basic = df.groupBy().agg(F.min(present).alias("min"), F.avg(present).alias("mean"),
-                             F.max(present).alias("max"),
-                             F.count_if(missing(col)).alias("missing"))
-    label = spark.createDataFrame([(name,)], "column_name string")
-    # Three one-row tables side by side.
-    return (label.withColumn("_one", F.lit(1))
-                 .join(basic.withColumn("_one", F.lit(1)), "_one")
-                 .join(quartiles.withColumn("_one", F.lit(1)), "_one", "left")
+    present = F.when(~missing("x"), F.col("x"))
+    basic = columns.groupBy("column_name").agg(
+        F.min(present).alias("min"), F.avg(present).alias("mean"), F.max(present).alias("max"),
+        F.count_if(missing("x")).alias("missing"))
+    return (basic.join(quartiles, "column_name", "left")
                  .select("column_name", F.col("min").cast("double").alias("min"), "q1", "median",
                          F.col("mean").cast("double").alias("mean"), "q3",
                          F.col("max").cast("double").alias("max"), "missing"))
@@ -339,8 +338,13 @@ def summarize_column(df: DataFrame, col: str, name: str) -> DataFrame:
 
 def summarize_amounts(purchases: DataFrame, customer_txns: DataFrame) -> DataFrame:
     """Summary statistics of purchases.amount and customer_txns.amount."""
-    return (summarize_column(purchases, "amount", "purchases.amount")
-            .unionByName(summarize_column(customer_txns, "amount", "customer_txns.amount")))
+    names = ["purchases.amount", "customer_txns.amount"]
+    stacked = (purchases.select(F.lit(names[0]).alias("column_name"), F.col("amount").alias("x"))
+               .unionByName(customer_txns.select(F.lit(names[1]).alias("column_name"), F.col("amount").alias("x"))))
+    # Every column gets a row, also when its table has none.
+    labels = purchases.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    summary = labels.join(summarize_columns(stacked), "column_name", "left")
+    return summary.withColumn("missing", F.coalesce(F.col("missing"), F.lit(0).cast("long")))
 
 
 def run_summarize_amounts(spark: SparkSession, tables: str) -> DataFrame:

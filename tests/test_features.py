@@ -118,3 +118,17 @@ def test_stats_reused_for_a_later_batch(spark, tables):
     whole = apply_features(txns, stats, "amount", "category", "region")
     assert first.exceptAll(whole.where("txn_id % 2 = 0")).count() == 0
     assert collapse_rare(txns, "region", 3).select("region_grouped").distinct().count() == 4
+
+
+@pytest.mark.parametrize("limit", [50, 10_000_000])
+def test_exact_quantiles_both_paths_match_duckdb(spark, tables, limit):
+    txns = spark.read.parquet(f"{tables}/customer_txns.parquet")
+    got = {(r["category"], r["probability"]): r["value"]
+           for r in exact_quantiles(txns, "amount", [0.01, 0.5, 0.99], ["category"], resolve_limit=limit).collect()}
+    _, rows = duck_rows(tables, """
+        SELECT category, quantile_cont(amount, [0.01, 0.5, 0.99]) FROM customer_txns
+        WHERE amount IS NOT NULL AND NOT isnan(amount) GROUP BY category""")
+    expected = {(r[0], p): v for r in rows for p, v in zip([0.01, 0.5, 0.99], r[1])}
+    assert set(got) == set(expected)
+    for key, v in expected.items():
+        assert math.isclose(got[key], v, rel_tol=1e-9, abs_tol=1e-9), (key, got[key], v)
