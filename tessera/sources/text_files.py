@@ -24,20 +24,25 @@ def _relative(full: Column, root: str) -> Column:
     return F.when(F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of all files below ``root``, relative to it (file metadata only)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
-    found = []
-    it = fs.listFiles(base, True)
-    while it.hasNext():
-        path = it.next().getPath().toUri().getPath()
-        name = path.rsplit("/", 1)[-1]
-        if not name.startswith((".", "_")):
-            found.append(path[len(prefix):] if path.startswith(prefix) else path)
-    return found
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def _file_source(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` as a binary-file scan.
+
+    Folders are listed by a Spark job sized to the cluster's parallelism
+    rather than one task per folder, which keeps listing a tree of many small
+    folders fast; the session setting is restored afterwards.
+    """
+    previous = spark.conf.get(_LISTING_PARALLELISM, None)
+    spark.conf.set(_LISTING_PARALLELISM, str(max(8, spark.sparkContext.defaultParallelism * 4)))
+    try:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    finally:
+        if previous is None:
+            spark.conf.unset(_LISTING_PARALLELISM)
+        else:
+            spark.conf.set(_LISTING_PARALLELISM, previous)
 
 
 def read_documents(spark: SparkSession, root: str, requested: DataFrame, path_col: str = "path") -> DataFrame:
@@ -48,12 +53,13 @@ def read_documents(spark: SparkSession, root: str, requested: DataFrame, path_co
     or "file not found").
     """
     if path_exists(spark, root):
+        source = _file_source(spark, root)
         # Whole contents, one row per non-empty file.
-        contents = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-                         .select(_relative(F.col("path"), root).alias("file"),
-                                 F.decode(F.col("content"), "UTF-8").alias("text")))
-        # File scans skip empty files, so the listing supplies them with empty text.
-        listing = spark.createDataFrame([(p,) for p in list_files(spark, root)], "file string")
+        contents = source.select(_relative(F.col("path"), root).alias("file"),
+                                 F.decode(F.col("content"), "UTF-8").alias("text"))
+        # File scans skip empty files; the source's file listing supplies them with empty text.
+        listing = (spark.createDataFrame([(p,) for p in source.inputFiles()], "uri string")
+                        .select(_relative(F.col("uri"), root).alias("file")))
         files = (listing.join(contents, "file", "left")
                         .select("file", F.coalesce(F.col("text"), F.lit("")).alias("text")))
     else:
