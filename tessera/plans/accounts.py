@@ -18,8 +18,12 @@ OP_COLUMNS = ["op_id", "account_id", "op_ts", "kind", "amount"]
 
 
 def distinct_ops(ops: DataFrame) -> DataFrame:
-    """One row per op_id (re-delivered rows are copies)."""
-    return ops.dropDuplicates(["op_id"])
+    """One row per op_id.
+
+    Re-delivered rows are exact copies, so a distinct over the whole row
+    (a hash aggregation, combined map-side) keeps one row per op_id.
+    """
+    return ops.distinct()
 
 
 def _ops(spark: SparkSession, tables: str) -> DataFrame:
@@ -183,7 +187,8 @@ GROUP BY account_id
 # ---------------------------------------------------------------- lockouts
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    return attempts.dropDuplicates(["attempt_id"])
+    """One row per attempt_id (re-delivered rows are exact copies)."""
+    return attempts.distinct()
 
 
 def detect_lockouts(attempts: DataFrame) -> DataFrame:
