@@ -59,14 +59,20 @@ def _canonical_country_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None or v is pd.NA else canonical_country(v))
 
 
-def normalize_country(df: DataFrame, col: str, out: str) -> DataFrame:
+def country_mapping(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Each distinct non-null spelling of ``col`` with its canonical form in ``out``."""
+    spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return spellings.select(col, _canonical_country_udf(F.col(col)).alias(out))
+
+
+def normalize_country(df: DataFrame, col: str, out: str, spellings_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``, the canonical spelling of ``col``.
 
     Normalization runs once per distinct spelling, not once per row: the
-    distinct spellings (a small table) are mapped with a vectorized UDF and
-    joined back, broadcast when their number is proven small. A missing
-    spelling maps to missing.
+    distinct spellings (a small table, taken from ``spellings_from`` when
+    given, e.g. the raw table before an expensive step) are mapped with a
+    vectorized UDF and joined back, broadcast when their number is proven
+    small. A missing spelling maps to missing.
     """
-    spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
-    mapping = spellings.select(col, _canonical_country_udf(F.col(col)).alias(out))
+    mapping = country_mapping(spellings_from if spellings_from is not None else df, col, out)
     return lookup(df, mapping, col, "left")

@@ -123,7 +123,8 @@ def sales_summary_clean(purchases: DataFrame) -> DataFrame:
     Works on the current version of each purchase; country spellings are
     trimmed, composed to NFC and matched to the known names ignoring case.
     """
-    current = normalize_country(current_purchases(purchases), "country", "country_norm")
+    current = normalize_country(current_purchases(purchases), "country", "country_norm",
+                                spellings_from=purchases)
     totals = monthly_totals(current.drop("country").withColumnRenamed("country_norm", "country"),
                             ["country"], "sale_date", "amount", "customer_id")
     return totals.select("country", "year", "month", "total_sales",
@@ -177,7 +178,8 @@ def country_month_grid(purchases: DataFrame) -> DataFrame:
     exploding each country's month sequence (countries times months rows, as
     the report requires), then joined to the per-cell totals.
     """
-    current = normalize_country(current_purchases(purchases), "country", "country_norm")
+    current = normalize_country(current_purchases(purchases), "country", "country_norm",
+                                spellings_from=purchases)
     kept = current.where(F.col("country_norm").isNotNull())
     cells = (kept.groupBy(F.col("country_norm").alias("country"),
                           F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
