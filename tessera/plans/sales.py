@@ -364,3 +364,35 @@ SELECT column_name, min(x) AS min, quantile_cont(x, 0.25) AS q1, quantile_cont(x
        COUNT(*) - COUNT(x) AS missing
 FROM v GROUP BY column_name
 """
+
+
+# ---------------------------------------------------------------- load delays
+
+def late_loaded_sales(purchases: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per normalized country and sale month: rows, rows loaded ``late_days`` or more days late, delays.
+
+    Every stored row counts (each load is a delivery). The delay is the
+    number of calendar days from sale_date to the UTC date of loaded_at.
+    """
+    norm = normalize_country(purchases, "country", "country_norm")
+    delay = F.datediff(F.to_date("loaded_at"), F.col("sale_date"))
+    return (norm.groupBy(F.col("country_norm").alias("country"), F.year("sale_date").alias("year"),
+                         F.month("sale_date").alias("month"))
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(delay >= late_days).alias("late_rows"),
+                     F.max(delay).cast("int").alias("max_delay_days"),
+                     F.avg(delay).alias("mean_delay_days")))
+
+
+def run_late_loaded_sales(spark: SparkSession, tables: str) -> DataFrame:
+    return late_loaded_sales(read_table(spark, tables, "purchases"))
+
+
+LATE_LOADED_SALES_SQL = f"""
+WITH d AS (SELECT {_CLEAN_COUNTRY_SQL} AS country, sale_date,
+                  CAST(CAST(loaded_at AS DATE) - sale_date AS INTEGER) AS delay FROM purchases)
+SELECT country, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       COUNT(*) AS rows, COUNT(*) FILTER (WHERE delay >= 2) AS late_rows,
+       MAX(delay) AS max_delay_days, AVG(delay) AS mean_delay_days
+FROM d GROUP BY ALL
+"""

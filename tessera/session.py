@@ -28,6 +28,26 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans read up to 256 MB per task. Shuffles start with about one partition
+    per GB of input (at least three per core, at most 100,000) and adaptive
+    execution coalesces them to ~256 MB each and splits skewed ones, so a
+    partition fits an executor's memory at any scale.
+    """
+    gb = 1 << 30
+    partitions = min(100_000, max(3 * total_cores, -(-input_bytes // gb)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tessera",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults applied."""

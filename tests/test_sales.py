@@ -17,6 +17,7 @@ ORACLE_CASES = [
     (sales.run_min_purchases_to_target, sales.MIN_PURCHASES_TO_TARGET_SQL),
     (sales.run_distinct_countries, sales.DISTINCT_COUNTRIES_SQL),
     (sales.run_summarize_amounts, sales.SUMMARIZE_AMOUNTS_SQL),
+    (sales.run_late_loaded_sales, sales.LATE_LOADED_SALES_SQL),
 ]
 
 
@@ -92,3 +93,22 @@ def test_upsert_is_idempotent_and_order_free(spark, tables):
     merge_latest(spark, late, target, ["purchase_id"], "loaded_at")
     got = read_current(spark, target)
     assert_same_rows(got.select(*sales.PURCHASE_COLUMNS), tables, sales.UPSERT_PURCHASES_SQL)
+
+
+def test_results_survive_repartitioning(spark, tables):
+    from tessera.plans import accounts
+    purchases = spark.read.parquet(f"{tables}/purchases.parquet")
+    ops = spark.read.parquet(f"{tables}/account_ops.parquet")
+    for build, base in [(sales.sales_summary, purchases), (sales.sales_summary_clean, purchases),
+                        (accounts.settle_ledger, ops), (accounts.number_account_ops, ops)]:
+        one = build(base.repartition(1))
+        many = build(base.repartition(13, "loaded_at" if "loaded_at" in base.columns else "received_at"))
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_scale_conf_bounds():
+    from tessera.session import scale_conf
+    small = scale_conf(10 << 20, 8)
+    huge = scale_conf(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
