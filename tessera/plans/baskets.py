@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import clean_sequence, collect_by_key, pick_element, rotate_right
+from tessera.operators.aggregates import count_matching
 from tessera.operators.joins import checked_broadcast
 from tessera.sources.files import read_table
 
@@ -95,9 +96,8 @@ GROUP BY p.product
 
 def count_even_quantities(lines: DataFrame) -> DataFrame:
     """Per basket: line count and count of lines with an even quantity (zero included)."""
-    return lines.groupBy("basket_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.pmod(F.col("quantity"), F.lit(2)) == 0).alias("even_lines"))
+    return count_matching(lines, F.pmod(F.col("quantity"), F.lit(2)) == 0, ["basket_id"],
+                          total_name="lines", match_name="even_lines")
 
 
 def run_count_even_quantities(spark: SparkSession, tables: str) -> DataFrame:

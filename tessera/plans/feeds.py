@@ -78,6 +78,15 @@ FROM ({_DUCK_NEWS_ITEMS})
 
 # ---------------------------------------------------------------- merged feed
 
+def to_envelope(df: DataFrame, date: str, content, source: str, kind: str,
+                value=None) -> DataFrame:
+    """Rename to the feed layout and add the two constant tags: (asset, date, content, source, type, value)."""
+    content_col = F.col(content) if isinstance(content, str) else content
+    value_col = F.lit(None).cast("double") if value is None else (F.col(value) if isinstance(value, str) else value)
+    return df.select("asset", F.col(date).alias("date"), content_col.alias("content"),
+                     F.lit(source).alias("source"), F.lit(kind).alias("type"), value_col.cast("double").alias("value"))
+
+
 def price_feed_rows(sums: DataFrame, sum_col: str, n_col: str) -> DataFrame:
     """Feed rows from per-day exact price sums and counts.
 
@@ -85,11 +94,8 @@ def price_feed_rows(sums: DataFrame, sum_col: str, n_col: str) -> DataFrame:
     rounded half away from zero on the exact decimal mean.
     """
     mean = F.col(sum_col).cast("decimal(38,10)") / F.col(n_col)
-    return sums.select(
-        "asset", "date",
-        F.round(mean, 2).cast("decimal(38,2)").cast("string").alias("content"),
-        F.lit("price_api").alias("source"), F.lit("price").alias("type"),
-        mean.cast("double").alias("value"))
+    content = F.round(mean, 2).cast("decimal(38,2)").cast("string")
+    return to_envelope(sums, "date", content, "price_api", "price", mean)
 
 
 def daily_prices(points: DataFrame) -> DataFrame:
@@ -104,9 +110,7 @@ def daily_prices(points: DataFrame) -> DataFrame:
 
 def news_rows(items: DataFrame) -> DataFrame:
     """One feed row per news item with a title."""
-    return items.where(F.col("title").isNotNull()).select(
-        "asset", "date", F.col("title").alias("content"), F.lit("news_api").alias("source"),
-        F.lit("news").alias("type"), F.lit(None).cast("double").alias("value"))
+    return to_envelope(items.where(F.col("title").isNotNull()), "date", "title", "news_api", "news")
 
 
 def merge_feeds(points: DataFrame, items: DataFrame) -> DataFrame:

@@ -93,9 +93,14 @@ FROM a
 """
 
 
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """A constant for each absent (NULL) field named in ``defaults``; present values stay."""
+    return df.fillna(defaults)
+
+
 def fill_signup_defaults(signups: DataFrame, default_age: str = DEFAULT_AGE) -> DataFrame:
     """Age text, with the default where it is absent (empty text is not absent)."""
-    return signups.select("signup_id", F.coalesce(F.col("age"), F.lit(default_age)).alias("age"))
+    return fill_defaults(signups.select("signup_id", "age"), {"age": default_age})
 
 
 def run_fill_signup_defaults(spark: SparkSession, tables: str) -> DataFrame:
