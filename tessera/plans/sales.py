@@ -104,7 +104,7 @@ def run_upsert_purchases(spark: SparkSession, tables: str, target: str | None =
     target = target or join_path(new_work_dir(spark, "upsert_purchases"), "purchases_current")
     merge_latest(spark, read_table(spark, tables, "purchases").select(*PURCHASE_COLUMNS),
                  target, ["purchase_id"], "loaded_at")
-    return read_current(spark, target)
+    return read_current(spark, target, ["purchase_id"], "loaded_at")
 
 
 UPSERT_PURCHASES_SQL = """

@@ -83,15 +83,19 @@ def test_min_purchases_beyond_prefix(spark):
 
 def test_upsert_is_idempotent_and_order_free(spark, tables):
     from tessera.session import join_path, new_work_dir
-    from tessera.sources.tables import merge_latest, read_current
+    from tessera.sources.tables import compact, merge_latest, read_current
     purchases = spark.read.parquet(f"{tables}/purchases.parquet").select(*sales.PURCHASE_COLUMNS)
     late = purchases.where(F.col("loaded_at") >= "2023-07-01")
     early = purchases.where(F.col("loaded_at") < "2023-07-01")
     target = join_path(new_work_dir(spark, "test_upsert"), "t")
     merge_latest(spark, late, target, ["purchase_id"], "loaded_at")
     merge_latest(spark, early, target, ["purchase_id"], "loaded_at")
+    got = read_current(spark, target, ["purchase_id"], "loaded_at")
+    assert_same_rows(got.select(*sales.PURCHASE_COLUMNS), tables, sales.UPSERT_PURCHASES_SQL)
+    compact(spark, target, ["purchase_id"], "loaded_at")
     merge_latest(spark, late, target, ["purchase_id"], "loaded_at")
-    got = read_current(spark, target)
+    merge_latest(spark, early.limit(100), target, ["purchase_id"], "loaded_at")
+    got = read_current(spark, target, ["purchase_id"], "loaded_at")
     assert_same_rows(got.select(*sales.PURCHASE_COLUMNS), tables, sales.UPSERT_PURCHASES_SQL)
 
 
