@@ -19,4 +19,5 @@ def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> Dat
 
 
 def descending(*cols: str) -> list[Column]:
+    """Descending sort keys for the named columns."""
     return [F.desc(c) for c in cols]

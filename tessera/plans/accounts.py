@@ -45,6 +45,7 @@ def settle_ledger(ops: DataFrame) -> DataFrame:
 
 
 def run_settle_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """Ledger replay over the account_ops table of ``tables``."""
     return settle_ledger(read_table(spark, tables, "account_ops"))
 
 
@@ -99,6 +100,7 @@ def number_account_ops(ops: DataFrame) -> DataFrame:
 
 
 def run_number_account_ops(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-account operation numbers over the account_ops table of ``tables``."""
     return number_account_ops(read_table(spark, tables, "account_ops"))
 
 
@@ -131,6 +133,7 @@ def pair_deposits_withdrawals(ops: DataFrame) -> DataFrame:
 
 
 def run_pair_deposits_withdrawals(spark: SparkSession, tables: str) -> DataFrame:
+    """Deposit and withdrawal pairs over the account_ops table of ``tables``."""
     return pair_deposits_withdrawals(read_table(spark, tables, "account_ops"))
 
 
@@ -155,6 +158,7 @@ def collect_account_amounts(ops: DataFrame) -> DataFrame:
 
 
 def run_collect_account_amounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-account amount lists over the account_ops table of ``tables``."""
     return collect_account_amounts(read_table(spark, tables, "account_ops"))
 
 
@@ -173,6 +177,7 @@ def account_kind_map(ops: DataFrame) -> DataFrame:
 
 
 def run_account_kind_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-account kind counts over the account_ops table of ``tables``."""
     return account_kind_map(read_table(spark, tables, "account_ops"))
 
 
@@ -198,6 +203,7 @@ def detect_lockouts(attempts: DataFrame) -> DataFrame:
 
 
 def run_detect_lockouts(spark: SparkSession, tables: str) -> DataFrame:
+    """Lockout decisions over the login_attempts table of ``tables``."""
     return detect_lockouts(read_table(spark, tables, "login_attempts"))
 
 

@@ -47,6 +47,7 @@ def search_articles(articles: DataFrame, query: str = "De Ra") -> DataFrame:
 
 
 def run_search_articles(spark: SparkSession, tables: str, query: str = "De Ra") -> DataFrame:
+    """Title search over the articles table of ``tables``."""
     return search_articles(read_table(spark, tables, "articles"), query)
 
 
@@ -90,11 +91,13 @@ def filter_period(df: DataFrame, col: str, as_of: str | dt.datetime) -> DataFram
 
 
 def filter_articles_by_period(articles: DataFrame, as_of: str = "2023-12-31T12:00:00") -> DataFrame:
+    """Articles per list filter period around ``as_of``."""
     return filter_period(articles, "created_at", as_of).select("period", "article_id", "title", "created_at")
 
 
 def run_filter_articles_by_period(spark: SparkSession, tables: str,
                                   as_of: str = "2023-12-31T12:00:00") -> DataFrame:
+    """Period filters over the articles table of ``tables``."""
     return filter_articles_by_period(read_table(spark, tables, "articles"), as_of)
 
 
@@ -125,6 +128,7 @@ def stamp_new_rows(df: DataFrame, id_col: str, order_by: list[str], as_of: str |
 
 
 def stamp_new_articles(articles: DataFrame, as_of: str = "2024-01-01T00:00:00") -> DataFrame:
+    """Drafts with new ids after the largest existing id, created at ``as_of``."""
     stamped = stamp_new_rows(articles, "article_id", ["title", "content"], as_of, "created_at")
     return stamped.select(F.col("article_id").cast("long"), "title", "content", "created_at")
 
@@ -164,11 +168,13 @@ def list_page(df: DataFrame, cols: list[str], order_by, page: int = 1, size: int
 
 
 def article_list_page(articles: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
+    """One page of saved articles, newest id first."""
     saved = articles.where(F.col("article_id").isNotNull())
     return list_page(saved, ["article_id", "title", "created_at"], [F.desc("article_id")], page, size)
 
 
 def run_article_list_page(spark: SparkSession, tables: str, page: int = 1, size: int = 100) -> DataFrame:
+    """One page of the articles table of ``tables``."""
     return article_list_page(read_table(spark, tables, "articles"), page, size)
 
 
@@ -187,6 +193,7 @@ def extract_first_phone(articles: DataFrame) -> DataFrame:
 
 
 def run_extract_first_phone(spark: SparkSession, tables: str) -> DataFrame:
+    """First phone number of every article of ``tables``."""
     return extract_first_phone(read_table(spark, tables, "articles"))
 
 
@@ -204,6 +211,7 @@ def extract_emails(articles: DataFrame) -> DataFrame:
 
 
 def run_extract_emails(spark: SparkSession, tables: str) -> DataFrame:
+    """Every e-mail address of every article of ``tables``."""
     return extract_emails(read_table(spark, tables, "articles"))
 
 
@@ -230,11 +238,13 @@ def profile_documents(df: DataFrame, text: str, term: str = "hay") -> DataFrame:
 
 
 def profile_articles(articles: DataFrame, term: str = "hay") -> DataFrame:
+    """Word, sentence-mark, longest-word and term counts per article."""
     prof = profile_documents(articles.select("article_id", "title", "content"), "content", term)
     return prof.select("article_id", "title", "words", "sentences", "longest_word", "term_count")
 
 
 def run_profile_articles(spark: SparkSession, tables: str, term: str = "hay") -> DataFrame:
+    """Text profile of every article of ``tables``."""
     return profile_articles(read_table(spark, tables, "articles"), term)
 
 
@@ -263,11 +273,13 @@ def profile_letters(df: DataFrame, text: str) -> DataFrame:
 
 
 def letter_profile(articles: DataFrame) -> DataFrame:
+    """Vowel, letter and distinct-letter counts per article."""
     prof = profile_letters(articles.select("article_id", "title", "content"), "content")
     return prof.select("article_id", "title", "vowels", *VOWELS, "letters", "distinct_letters")
 
 
 def run_letter_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Letter profile of every article of ``tables``."""
     return letter_profile(read_table(spark, tables, "articles"))
 
 
@@ -299,6 +311,7 @@ def word_frequencies(df: DataFrame, text: str) -> DataFrame:
 
 
 def run_word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts over all article texts of ``tables``."""
     return word_frequencies(read_table(spark, tables, "articles"), "content")
 
 
@@ -315,6 +328,7 @@ def top_words(df: DataFrame, text: str, k: int = 10) -> DataFrame:
 
 
 def run_top_words(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of the article texts of ``tables``."""
     return top_words(read_table(spark, tables, "articles"), "content", k)
 
 

@@ -39,6 +39,7 @@ def price_baskets(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def run_price_baskets(spark: SparkSession, tables: str) -> DataFrame:
+    """Basket prices from the basket_lines and price_list tables of ``tables``."""
     return price_baskets(*_tables(spark, tables))
 
 
@@ -63,6 +64,7 @@ def match_keys(df: DataFrame, lookup: DataFrame, on: str, lookup_col: str,
 
 
 def run_match_basket_items_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact catalogue matches of the distinct basket items of ``tables``."""
     lines, catalog = _tables(spark, tables)
     return match_keys(lines, catalog, "item", "product")
 
@@ -84,6 +86,7 @@ def quantity_by_product(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def run_quantity_by_product(spark: SparkSession, tables: str) -> DataFrame:
+    """Units per catalogue product from the tables in ``tables``."""
     return quantity_by_product(*_tables(spark, tables))
 
 
@@ -101,6 +104,7 @@ def count_even_quantities(lines: DataFrame) -> DataFrame:
 
 
 def run_count_even_quantities(spark: SparkSession, tables: str) -> DataFrame:
+    """Line and even-quantity counts per basket of ``tables``."""
     return count_even_quantities(read_table(spark, tables, "basket_lines"))
 
 
@@ -117,6 +121,7 @@ def filter_quantity_multiples(lines: DataFrame, divisor: int = 3, below: int = 1
 
 
 def run_filter_quantity_multiples(spark: SparkSession, tables: str) -> DataFrame:
+    """Basket lines whose quantity is a multiple of 3 below 100."""
     return filter_quantity_multiples(read_table(spark, tables, "basket_lines"))
 
 
@@ -145,6 +150,7 @@ def derive_measures(df: DataFrame, p: str, q: str) -> DataFrame:
 
 
 def basket_line_measures(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Derived price and quantity measures of every known basket line."""
     known = priced_lines(lines, catalog).where(F.col("_product").isNotNull())
     measured = derive_measures(known, "price", "quantity")
     return measured.select("basket_id", "line_no", "plus", "minus", "times", "ratio", "larger",
@@ -152,6 +158,7 @@ def basket_line_measures(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def run_basket_line_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Line measures over the basket tables of ``tables``."""
     return basket_line_measures(*_tables(spark, tables))
 
 

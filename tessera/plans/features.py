@@ -102,6 +102,7 @@ def approx_amount_quantiles(txns: DataFrame) -> DataFrame:
 
 
 def run_approx_amount_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated amount percentiles of the customer_txns table of ``tables``."""
     return approx_amount_quantiles(read_table(spark, tables, "customer_txns"))
 
 
@@ -114,4 +115,5 @@ def approx_group_median(txns: DataFrame) -> DataFrame:
 
 
 def run_approx_group_median(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated median amount per category of ``tables``."""
     return approx_group_median(read_table(spark, tables, "customer_txns"))

@@ -26,6 +26,7 @@ def _write_rejects(spark: SparkSession, rejects: DataFrame, target: str | None,
 # ---------------------------------------------------------------- parsing
 
 def parse_price_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(price points, rejects) of saved price responses."""
     points, rejects = parse_price_feed(payloads, ["payload_id", "asset"])
     return points.select("payload_id", "asset", "position", "ts", "price"), rejects
 
@@ -50,6 +51,7 @@ FROM ({_DUCK_PRICE_POINTS})
 
 
 def parse_news_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(news items, rejects) of saved news responses."""
     items, rejects = parse_news_feed(payloads, ["payload_id", "asset"])
     return items.select("payload_id", "asset", "position", "published_at", "date", "title"), rejects
 
@@ -162,6 +164,7 @@ def top_headlines(news: DataFrame, k: int = 10) -> DataFrame:
 
 
 def run_top_headlines(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most repeated headlines of the news_payloads table of ``tables``."""
     return top_headlines(read_table(spark, tables, "news_payloads"))
 
 

@@ -34,6 +34,7 @@ def split_log_lines(lines: DataFrame, text: str = "line") -> tuple[DataFrame, Da
 
 
 def parse_log_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed lines, rejected lines) of the log table."""
     parsed, rejected = split_log_lines(log_lines)
     return (parsed.select("line_id", "host", "ts", "level", "message"),
             rejected.select("line_id", "line"))
@@ -69,6 +70,7 @@ def log_level_counts(log_lines: DataFrame) -> DataFrame:
 
 
 def run_log_level_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed log lines per host, day and level over ``tables``."""
     return log_level_counts(read_table(spark, tables, "log_lines"))
 
 

@@ -89,6 +89,7 @@ FROM purchases
 
 
 def run_decode_country_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded country names of every purchase of ``tables``."""
     return decode_country_codes(read_table(spark, tables, "purchases"))
 
 
@@ -132,6 +133,7 @@ def sales_summary_clean(purchases: DataFrame) -> DataFrame:
 
 
 def run_sales_summary_clean(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly summary per normalized country over the current purchases of ``tables``."""
     return sales_summary_clean(read_table(spark, tables, "purchases"))
 
 
@@ -202,6 +204,7 @@ def country_month_grid(purchases: DataFrame) -> DataFrame:
 
 
 def run_country_month_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """The country-by-month grid over the purchases of ``tables``."""
     return country_month_grid(read_table(spark, tables, "purchases"))
 
 
@@ -246,6 +249,7 @@ def approx_monthly_customers(purchases: DataFrame, lg_config_k: int = 14) -> Dat
 
 
 def run_approx_monthly_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct customers per stored country and month of ``tables``."""
     return approx_monthly_customers(read_table(spark, tables, "purchases"))
 
 
@@ -267,6 +271,7 @@ FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 
 def run_customer_purchase_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-customer purchase statistics over ``tables``."""
     return customer_purchase_stats(read_table(spark, tables, "purchases"))
 
 
@@ -278,6 +283,7 @@ def min_purchases_to_target(purchases: DataFrame, target: float = 1000) -> DataF
 
 
 def run_min_purchases_to_target(spark: SparkSession, tables: str, target: float = 1000) -> DataFrame:
+    """Fewest purchases per customer to reach ``target`` over ``tables``."""
     return min_purchases_to_target(read_table(spark, tables, "purchases"), target)
 
 
@@ -307,6 +313,7 @@ def distinct_countries(purchases: DataFrame) -> DataFrame:
 
 
 def run_distinct_countries(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct stored country spellings of ``tables``, numbered in order."""
     return distinct_countries(read_table(spark, tables, "purchases"))
 
 
@@ -350,6 +357,7 @@ def summarize_amounts(purchases: DataFrame, customer_txns: DataFrame) -> DataFra
 
 
 def run_summarize_amounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Amount summaries of the purchases and customer_txns tables of ``tables``."""
     return summarize_amounts(read_table(spark, tables, "purchases"),
                              read_table(spark, tables, "customer_txns"))
 
@@ -385,6 +393,7 @@ def late_loaded_sales(purchases: DataFrame, late_days: int = 2) -> DataFrame:
 
 
 def run_late_loaded_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Load delays per normalized country and month over ``tables``."""
     return late_loaded_sales(read_table(spark, tables, "purchases"))
 
 

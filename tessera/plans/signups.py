@@ -32,6 +32,7 @@ def parse_signup_ages(signups: DataFrame) -> DataFrame:
 
 
 def run_parse_signup_ages(spark: SparkSession, tables: str) -> DataFrame:
+    """Integer ages of every sign-up of ``tables``."""
     return parse_signup_ages(_signups(spark, tables))
 
 
@@ -104,6 +105,7 @@ def fill_signup_defaults(signups: DataFrame, default_age: str = DEFAULT_AGE) ->
 
 
 def run_fill_signup_defaults(spark: SparkSession, tables: str) -> DataFrame:
+    """Sign-up ages with the default for absent ones over ``tables``."""
     return fill_signup_defaults(_signups(spark, tables))
 
 
@@ -129,6 +131,7 @@ def age_bands(signups: DataFrame) -> DataFrame:
 
 
 def run_age_bands(spark: SparkSession, tables: str) -> DataFrame:
+    """Age bands and grade status of every sign-up of ``tables``."""
     return age_bands(_signups(spark, tables))
 
 
@@ -162,6 +165,7 @@ def normalize_user_names(signups: DataFrame) -> DataFrame:
 
 
 def run_normalize_user_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Display names of every sign-up of ``tables``."""
     return normalize_user_names(_signups(spark, tables))
 
 
@@ -193,6 +197,7 @@ def split_birth_fields(signups: DataFrame) -> DataFrame:
 
 
 def run_split_birth_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Birth-date fields of every sign-up of ``tables``."""
     return split_birth_fields(_signups(spark, tables))
 
 
@@ -239,6 +244,7 @@ def audit_password_policy(signups: DataFrame) -> DataFrame:
 
 
 def run_audit_password_policy(spark: SparkSession, tables: str) -> DataFrame:
+    """Broken password rules of every sign-up of ``tables``."""
     return audit_password_policy(_signups(spark, tables))
 
 

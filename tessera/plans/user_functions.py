@@ -61,4 +61,5 @@ def locate_in_matrix(embeddings: DataFrame, value: int = 0, width: int = 8) -> D
 
 
 def run_locate_in_matrix(spark: SparkSession, tables: str, value: int = 0) -> DataFrame:
+    """Matrix shape and value positions for every embedding of ``tables``."""
     return locate_in_matrix(read_table(spark, tables, "embeddings"), value)

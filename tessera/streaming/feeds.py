@@ -84,6 +84,7 @@ def fold_feed(spark: SparkSession, changes: DataFrame, batch_id: int, work: str)
 
 
 def feed_from_state(state: DataFrame) -> DataFrame:
+    """Feed rows from the feed state: mean prices per day and headlines."""
     prices = price_feed_rows(state.where(F.col("type") == "price"), "sum", "n")
     news = state.where(F.col("type") == "news").select(
         "asset", "date", "content", F.lit("news_api").alias("source"), F.lit("news").alias("type"),
@@ -94,6 +95,7 @@ def feed_from_state(state: DataFrame) -> DataFrame:
 def start_market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
                              price_pattern: str | None = None, news_pattern: str | None = None,
                              max_files: int | None = None):
+    """Start (or resume from ``work``'s checkpoint) the merged feed stream."""
     prices = file_stream(spark, price_source, PAYLOAD_SCHEMA, price_pattern, max_files)
     news = file_stream(spark, news_source, PAYLOAD_SCHEMA, news_pattern, max_files)
     return (feed_changes(prices, news).writeStream
@@ -103,6 +105,7 @@ def start_market_feed_stream(spark: SparkSession, price_source: str, news_source
 
 
 def read_feed(spark: SparkSession, work: str) -> DataFrame:
+    """The merged feed after the latest completed micro-batch."""
     return feed_from_state(read_latest(spark, join_path(work, "feed_state"), STATE_SCHEMA))
 
 
@@ -116,6 +119,7 @@ def market_feed_stream(spark: SparkSession, price_source: str, news_source: str,
 
 
 def run_market_feed_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The merged feed stream over the payload files of ``tables``, from a fresh checkpoint."""
     return market_feed_stream(spark, tables, tables, new_work_dir(spark, "market_feed_stream"),
                               price_pattern="price_payloads.parquet", news_pattern="news_payloads.parquet")
 
