@@ -86,6 +86,30 @@ FROM fold JOIN seq s USING (op_id)
 SETTLE_LEDGER_SQL = ledger_fold_sql("op_ts, op_id")
 
 
+def account_balances(ops: DataFrame) -> DataFrame:
+    """Per account after the replay: closing balance, accepted and refused counts, last op_ts."""
+    settled = settle_ledger(ops)
+    return settled.groupBy("account_id").agg(
+        F.max_by("balance", F.struct("op_ts", "op_id")).alias("balance"),
+        F.count_if("accepted").alias("accepted_ops"),
+        F.count_if(~F.col("accepted")).alias("refused_ops"),
+        F.max("op_ts").alias("last_op_ts"))
+
+
+def run_account_balances(spark: SparkSession, tables: str) -> DataFrame:
+    """Closing balances over the account_ops table of ``tables``."""
+    return account_balances(read_table(spark, tables, "account_ops"))
+
+
+ACCOUNT_BALANCES_SQL = f"""
+WITH s AS ({ledger_fold_sql("op_ts, op_id")})
+SELECT account_id, arg_max(balance, (op_ts, op_id)) AS balance,
+       COUNT(*) FILTER (WHERE accepted) AS accepted_ops, COUNT(*) FILTER (WHERE NOT accepted) AS refused_ops,
+       MAX(op_ts) AS last_op_ts
+FROM s GROUP BY account_id
+"""
+
+
 # ---------------------------------------------------------------- numbering
 
 def number_account_ops(ops: DataFrame) -> DataFrame:

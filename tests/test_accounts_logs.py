@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 
 ORACLE_CASES = [
     (accounts.run_settle_ledger, accounts.SETTLE_LEDGER_SQL),
+    (accounts.run_account_balances, accounts.ACCOUNT_BALANCES_SQL),
     (accounts.run_number_account_ops, accounts.NUMBER_ACCOUNT_OPS_SQL),
     (accounts.run_pair_deposits_withdrawals, accounts.PAIR_DEPOSITS_WITHDRAWALS_SQL),
     (accounts.run_collect_account_amounts, accounts.COLLECT_ACCOUNT_AMOUNTS_SQL),
