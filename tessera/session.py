@@ -61,6 +61,16 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Compute calendar days, hours and parsed local times in UTC.
+
+    The tables hold UTC instants and every job defines its days in UTC, so
+    the session time zone is pinned before a job reads its input.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tessera.session import join_path
+from tessera.session import ensure_utc, join_path
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan the Parquet table ``name`` stored in ``folder``."""
+    """Scan the Parquet table ``name`` stored in ``folder`` (days are computed in UTC)."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -63,3 +63,13 @@ def test_scans_are_pruned(spark, tables):
     assert "ReadSchema: struct<customer_id:bigint,country:string,sale_date:date,amount:double>" in plan
     period = _plan(articles.filter_articles_by_period(spark.read.parquet(f"{tables}/articles.parquet")))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in period
+
+
+def test_jobs_compute_days_in_utc(spark, tables):
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        out = logs.run_log_level_counts(spark, tables)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert out.count() > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
