@@ -18,7 +18,9 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
 
 from tessera.plans.feeds import FEED_COLUMNS, MERGE_MARKET_FEEDS_SQL, PRICE_DECIMAL, price_feed_rows
 from tessera.session import join_path, new_work_dir
+from tessera.sources.files import path_exists
 from tessera.sources.payloads import parse_news_feed, parse_price_feed
+from tessera.sources.tables import list_versions
 from tessera.streaming.common import (file_stream, read_before, read_latest, run_until_caught_up,
                                       write_version)
 
@@ -27,9 +29,8 @@ PAYLOAD_SCHEMA = StructType([
     StructField("fetched_at", TimestampType()), StructField("body", StringType())])
 
 STATE_SCHEMA = StructType([
-    StructField("asset", StringType()), StructField("date", DateType()), StructField("type", StringType()),
-    StructField("content", StringType()), StructField("sum", DecimalType(38, 10)),
-    StructField("n", LongType())])
+    StructField("asset", StringType()), StructField("date", DateType()),
+    StructField("sum", DecimalType(38, 10)), StructField("n", LongType())])
 
 CHANGE_COLUMNS = ["tag", "asset", "date", "price", "title", "payload_id", "reason", "source"]
 
@@ -63,33 +64,32 @@ def feed_changes(prices: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def fold_feed(spark: SparkSession, changes: DataFrame, batch_id: int, work: str) -> None:
-    """Write this micro-batch's rejects and the next version of the feed state."""
+    """Write this micro-batch's rejects and new headlines, and the next version of the price state.
+
+    Headlines are final once seen (the stream emits each one once), so they
+    are appended per micro-batch; only the per-day price sums and counts are
+    folded into a new version.
+    """
     changes = changes.cache()
     (changes.where(F.col("tag") == "reject").select("payload_id", "reason", "source")
             .write.mode("overwrite").parquet(join_path(work, "rejects", f"batch={batch_id}")))
+    (changes.where(F.col("tag") == "news").select("asset", "date", F.col("title").alias("content"))
+            .write.mode("overwrite").parquet(join_path(work, "headlines", f"batch={batch_id}")))
     price_deltas = (changes.where(F.col("tag") == "price").groupBy("asset", "date")
-                           .agg(F.sum("price").cast("decimal(38,10)").alias("sum"), F.count(F.lit(1)).alias("n"))
-                           .select("asset", "date", F.lit("price").alias("type"),
-                                   F.lit(None).cast("string").alias("content"), "sum", "n"))
-    news_deltas = (changes.where(F.col("tag") == "news")
-                          .select("asset", "date", F.lit("news").alias("type"), F.col("title").alias("content"),
-                                  F.lit(None).cast("decimal(38,10)").alias("sum"), F.lit(0).cast("long").alias("n")))
-    state = join_path(work, "feed_state")
+                           .agg(F.sum("price").cast("decimal(38,10)").alias("sum"), F.count(F.lit(1)).alias("n")))
+    state = join_path(work, "price_state")
     previous = read_before(spark, state, batch_id + 1, STATE_SCHEMA)
-    merged = (previous.unionByName(price_deltas).unionByName(news_deltas)
-                      .groupBy("asset", "date", "type", "content")
+    merged = (previous.unionByName(price_deltas).groupBy("asset", "date")
                       .agg(F.sum("sum").cast("decimal(38,10)").alias("sum"), F.sum("n").alias("n")))
-    write_version(merged, state, batch_id + 1)
+    write_version(merged.coalesce(1), state, batch_id + 1)
     changes.unpersist()
 
 
-def feed_from_state(state: DataFrame) -> DataFrame:
-    """Feed rows from the feed state: mean prices per day and headlines."""
-    prices = price_feed_rows(state.where(F.col("type") == "price"), "sum", "n")
-    news = state.where(F.col("type") == "news").select(
-        "asset", "date", "content", F.lit("news_api").alias("source"), F.lit("news").alias("type"),
-        F.lit(None).cast("double").alias("value"))
-    return prices.unionByName(news).select(*FEED_COLUMNS)
+def feed_from_state(prices: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Feed rows: mean prices per asset and day, and every headline once."""
+    news = headlines.select("asset", "date", "content", F.lit("news_api").alias("source"),
+                            F.lit("news").alias("type"), F.lit(None).cast("double").alias("value"))
+    return price_feed_rows(prices, "sum", "n").unionByName(news).select(*FEED_COLUMNS)
 
 
 def start_market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
@@ -106,7 +106,16 @@ def start_market_feed_stream(spark: SparkSession, price_source: str, news_source
 
 def read_feed(spark: SparkSession, work: str) -> DataFrame:
     """The merged feed after the latest completed micro-batch."""
-    return feed_from_state(read_latest(spark, join_path(work, "feed_state"), STATE_SCHEMA))
+    versions = list_versions(spark, join_path(work, "price_state"))
+    prices = read_latest(spark, join_path(work, "price_state"), STATE_SCHEMA)
+    folder = join_path(work, "headlines")
+    if versions and path_exists(spark, folder):
+        # Headlines of micro-batches up to the latest completed price version.
+        headlines = (spark.read.parquet(folder).where(F.col("batch") < versions[-1])
+                          .select("asset", "date", "content"))
+    else:
+        headlines = spark.createDataFrame([], "asset string, date date, content string")
+    return feed_from_state(prices, headlines)
 
 
 def market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
