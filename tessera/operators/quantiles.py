@@ -1,12 +1,13 @@
-"""Exact and approximate quantiles that never gather a group into one buffer.
+"""Exact and approximate quantiles that gather a group only when it is proven small.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
 buffer, which fails when one group is a large share of the data. It is used
 here only after a count has shown every group to be small. Larger groups are
 handled by *selecting ranks*: an approximate sketch brackets the wanted rank,
-exact counts verify the bracket, and the bracket is narrowed until few enough
-rows remain to rank them exactly with a distributed count per distinct value.
-Only small per-target tables travel between rounds.
+exact counts verify the bracket, and the bracket is narrowed until it holds
+few enough distinct values to rank them exactly with a distributed count per
+value (a value repeated across a third of all rows counts once). Only small
+per-target tables travel between rounds.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import reliable_checkpoint
-
 from tessera.operators.joins import checked_broadcast
+from tessera.session import reliable_checkpoint
 
 # Values a group (or a rank bracket) may hold before it is ranked in one task.
 RESOLVE_LIMIT = 1_000_000
@@ -57,9 +57,13 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
     ``targets`` holds ``keys``, ``_k`` and ``_n`` (the group's value count).
     Returns ``keys``, ``_k`` and ``_value``.
     """
+    # Per target: the bracket [_lo, _hi], the rows below it, its rows and (once
+    # measured) its distinct values.
     state = targets.select(*keys, "_k", F.lit(None).cast("double").alias("_lo"),
                            F.lit(None).cast("double").alias("_hi"),
-                           F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_m"))
+                           F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_m"),
+                           F.lit(None).cast("long").alias("_dv"))
+    too_big = (F.col("_m") > resolve_limit) & (F.col("_dv").isNull() | (F.col("_dv") > resolve_limit))
 
     def in_bracket(joined: DataFrame) -> DataFrame:
         lo_ok = F.col("_lo").isNull() | (F.col("_x") >= F.col("_lo"))
@@ -68,7 +72,7 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
 
     grid = [i / GRID for i in range(GRID + 1)]
     for _ in range(MAX_ROUNDS):
-        big = state.where(F.col("_m") > resolve_limit)
+        big = state.where(too_big)
         if big.limit(1).count() == 0:
             break
         joined = in_bracket(_join(data, checked_broadcast(big), keys))
@@ -78,22 +82,28 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
         lo_i = F.greatest(F.floor(pos) - 2, F.lit(0)).cast("int")
         hi_i = F.least(F.ceil(pos) + 2, F.lit(GRID)).cast("int")
         proposal = (_join(big, sketch, [*keys, "_k"])
-                       .select(*keys, "_k", "_below", "_m", "_lo", "_hi",
+                       .select(*keys, "_k", "_below", "_m", "_lo", "_hi", "_dv",
                                F.get("_grid", lo_i).alias("_nlo"), F.get("_grid", hi_i).alias("_nhi")))
         proposal = checked_broadcast(proposal)
         counted = (_join(data, proposal, keys)
                        .groupBy(*keys, "_k")
                        .agg(F.count_if(F.col("_x") < F.col("_nlo")).alias("_lt"),
-                            F.count_if((F.col("_x") >= F.col("_nlo")) & (F.col("_x") <= F.col("_nhi"))).alias("_in")))
+                            F.count_if((F.col("_x") >= F.col("_nlo")) & (F.col("_x") <= F.col("_nhi"))).alias("_in"),
+                            F.approx_count_distinct(F.when((F.col("_x") >= F.col("_nlo"))
+                                                           & (F.col("_x") <= F.col("_nhi")), F.col("_x")),
+                                                    0.05).alias("_ndv")))
         checked = _join(proposal, counted, [*keys, "_k"])
-        ok = (F.col("_lt") < F.col("_k")) & (F.col("_k") <= F.col("_lt") + F.col("_in")) & (F.col("_in") < F.col("_m"))
+        # A proposal is kept when it truly contains the rank; its distinct count
+        # then decides whether it is small enough to rank directly.
+        ok = (F.col("_lt") < F.col("_k")) & (F.col("_k") <= F.col("_lt") + F.col("_in"))
         refined = checked.select(
             *keys, "_k",
             F.when(ok, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
             F.when(ok, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
             F.when(ok, F.col("_lt")).otherwise(F.col("_below")).alias("_below"),
-            F.when(ok, F.col("_in")).otherwise(F.col("_m")).alias("_m"))
-        small = state.where(F.col("_m") <= resolve_limit)
+            F.when(ok, F.col("_in")).otherwise(F.col("_m")).alias("_m"),
+            F.when(ok, F.col("_ndv")).otherwise(F.col("_dv")).alias("_dv"))
+        small = state.where(~too_big)
         state = reliable_checkpoint(small.unionByName(refined))
 
     joined = in_bracket(_join(data, checked_broadcast(state), keys))

@@ -57,3 +57,13 @@ def test_running_target_prefix_equals_full_window(spark, skewed):
     short = min_rows_to_target(skewed, ["k"], "v", 40_000, name="m", prefix_rows=8)
     assert full.exceptAll(short).count() == 0 and short.count() == 501
     assert short.where("k = 0").collect()[0]["m"] > 8
+
+
+def test_rank_selection_with_a_value_repeated_across_a_third(spark, skewed):
+    # Made-up values: one value repeated across a third of the rows of one group.
+    heavy = skewed.withColumn("v", F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise(F.col("v")))
+    probs = [0.2, 0.34, 0.5, 0.9]
+    got = {r["probability"]: r["value"] for r in exact_quantiles(heavy, "v", probs, resolve_limit=300).collect()}
+    expected = heavy.agg(F.percentile("v", probs)).collect()[0][0]
+    for p, v in zip(probs, expected):
+        assert math.isclose(got[p], v, rel_tol=1e-12, abs_tol=1e-9), (p, got[p], v)
