@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 # Texts a CSV reader of the pandas family treats as missing. A load job passes
 # them explicitly, since Spark's CSV reader keeps them as text.
 MISSING_TOKENS = ("", "NA", "NaN", "null", "N/A", "None", "nan")
+# Text the CSV reader reports for an unquoted empty field, turned into NULL.
+_NULL_MARK = "\u0000"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -49,10 +51,18 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read header CSV. Types are inferred only when no schema is given."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    """Read header CSV. Types are inferred only when no schema is given.
+
+    With a schema, the header's column names must match it (in any case), so
+    a file with reordered or missing columns fails instead of loading values
+    into the wrong columns.
+    """
+    # Unquoted empty fields read as NULL and quoted ones ("") as empty text,
+    # matching what ``write_csv`` writes.
+    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("nullValue", _NULL_MARK).option("emptyValue", ""))
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
