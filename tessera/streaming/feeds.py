@@ -21,7 +21,7 @@ from tessera.session import join_path, new_work_dir
 from tessera.sources.files import path_exists
 from tessera.sources.payloads import parse_news_feed, parse_price_feed
 from tessera.sources.tables import list_versions
-from tessera.streaming.common import (file_stream, read_before, read_latest, run_until_caught_up,
+from tessera.streaming.common import (CATCH_UP, file_stream, read_before, read_latest, run_until_caught_up,
                                       write_version)
 
 PAYLOAD_SCHEMA = StructType([
@@ -94,14 +94,14 @@ def feed_from_state(prices: DataFrame, headlines: DataFrame) -> DataFrame:
 
 def start_market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
                              price_pattern: str | None = None, news_pattern: str | None = None,
-                             max_files: int | None = None):
+                             max_files: int | None = None, trigger: dict | None = None):
     """Start (or resume from ``work``'s checkpoint) the merged feed stream."""
     prices = file_stream(spark, price_source, PAYLOAD_SCHEMA, price_pattern, max_files)
     news = file_stream(spark, news_source, PAYLOAD_SCHEMA, news_pattern, max_files)
     return (feed_changes(prices, news).writeStream
             .foreachBatch(lambda df, batch_id: fold_feed(df.sparkSession, df, batch_id, work))
             .option("checkpointLocation", join_path(work, "checkpoint"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
 
 
 def read_feed(spark: SparkSession, work: str) -> DataFrame:

@@ -100,3 +100,18 @@ def test_incremental_load_skips_redeliveries(spark, tables):
     total = spark.read.parquet(f"{tables}/intake_rows.parquet").count()
     assert sum(r["rows_read"] for r in audit) == total
     assert sum(r["rows_loaded"] for r in audit) == result.count()
+
+
+def test_sales_summary_stream_runs_continuously(spark, tables):
+    files = _stage(spark, tables, "purchases", "loaded_at", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "incoming")
+    _arrive(files, source, 0, 1)
+    query = sales_stream.start_sales_summary_stream(spark, source, work, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _arrive(files, source, 1, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(sales_stream.read_summary(spark, work), tables, sales_stream.SALES_SUMMARY_STREAM_SQL)
