@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tessera.streaming import feeds as feed_stream
 from tessera.streaming import intake as intake_stream
 from tessera.streaming import ledger as ledger_stream
@@ -115,3 +117,18 @@ def test_sales_summary_stream_runs_continuously(spark, tables):
     finally:
         query.stop()
     assert_same_rows(sales_stream.read_summary(spark, work), tables, sales_stream.SALES_SUMMARY_STREAM_SQL)
+
+
+def test_ledger_stream_ignores_copies_delivered_again_later(spark, tables):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "incoming")
+    ops = spark.read.parquet(f"{tables}/account_ops.parquet")
+    ops.coalesce(1).write.parquet(os.path.join(work, "first"))
+    ops.orderBy(F.desc("received_at")).limit(300).unionByName(ops.orderBy("received_at").limit(300)) \
+       .coalesce(1).write.parquet(os.path.join(work, "again"))
+    _arrive(sorted(glob.glob(os.path.join(work, "first", "part-*.parquet"))), source, 0, 1)
+    ledger_stream.settle_ledger_stream(spark, source, work)
+    again = sorted(glob.glob(os.path.join(work, "again", "part-*.parquet")))
+    shutil.copy(again[0], os.path.join(source, "arrival-again.parquet"))
+    result = ledger_stream.settle_ledger_stream(spark, source, work)
+    assert_same_rows(result, tables, ledger_stream.SETTLE_LEDGER_STREAM_SQL)
