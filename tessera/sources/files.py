@@ -71,10 +71,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV, replacing the target folder.
 
-    Empty strings are quoted so that they read back as empty text, not as
-    missing values.
+    Text is written exactly (Spark's writer trims surrounding spaces unless
+    told not to), and empty strings are quoted so that they read back as
+    empty text, not as missing values.
     """
     (df.write.mode("overwrite").option("header", "true")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .option("emptyValue", '""').csv(path))
 
 

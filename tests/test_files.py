@@ -11,7 +11,7 @@ from tessera.sources.files import (append_table, ensure_table, read_csv, write_c
 
 def test_csv_round_trip_keeps_empty_text_and_nulls(spark):
     # Made-up rows with empty text, a missing value, commas, quotes and accents.
-    rows = [(1, "", 1.5), (2, None, None), (3, 'a, "b"', -2.25), (4, "Peña", 0.0)]
+    rows = [(1, "", 1.5), (2, None, None), (3, 'a, "b"', -2.25), (4, "Peña", 0.0), (5, " padded  ", 1e-3)]
     df = spark.createDataFrame(rows, "id long, name string, amount double")
     path = join_path(new_work_dir(spark, "test_csv"), "csv")
     write_csv(df, path)
