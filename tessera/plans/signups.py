@@ -169,6 +169,16 @@ def run_normalize_user_names(spark: SparkSession, tables: str) -> DataFrame:
     return normalize_user_names(_signups(spark, tables))
 
 
+NORMALIZE_USER_NAMES_SQL = r"""
+WITH c AS (SELECT signup_id, user_name, string_split(replace(user_name, '_', ' '), '') AS ch FROM signups)
+SELECT signup_id, user_name,
+       array_to_string(list_transform(ch, lambda x, i:
+           CASE WHEN regexp_matches(x, '^\pL$') AND (i = 1 OR NOT regexp_matches(ch[i - 1], '^\pL$'))
+                THEN upper(x) ELSE lower(x) END), '') AS display_name
+FROM c
+"""
+
+
 # ---------------------------------------------------------------- birth fields
 
 def split_numeric_fields(text: str | Column, names: list[str]) -> tuple[list[Column], Column]:

@@ -18,6 +18,7 @@ ORACLE_CASES = [
     (signups.run_age_bands, signups.AGE_BANDS_SQL),
     (signups.run_split_birth_fields, signups.SPLIT_BIRTH_FIELDS_SQL),
     (signups.run_audit_password_policy, signups.AUDIT_PASSWORD_POLICY_SQL),
+    (signups.run_normalize_user_names, signups.NORMALIZE_USER_NAMES_SQL),
 ]
 
 
