@@ -63,3 +63,26 @@ def locate_in_matrix(embeddings: DataFrame, value: int = 0, width: int = 8) -> D
 def run_locate_in_matrix(spark: SparkSession, tables: str, value: int = 0) -> DataFrame:
     """Matrix shape and value positions for every embedding of ``tables``."""
     return locate_in_matrix(read_table(spark, tables, "embeddings"), value)
+
+
+APPLY_FUNCTION_SQL = """
+SELECT signup_id, email,
+       CASE WHEN length(email) - length(replace(email, '@', '')) = 1
+            THEN NULLIF(lower(trim(split_part(email, '@', 2))), '') END AS value
+FROM signups
+"""
+
+LOCATE_IN_MATRIX_SQL = """
+WITH v AS (SELECT vec_id, list_transform(embedding, lambda x: CAST(round(CAST(x AS DOUBLE) * 10) AS INTEGER)) AS vals
+           FROM embeddings),
+m AS (SELECT vec_id, list_transform(range(0, CAST(ceil(len(vals) / 8) AS BIGINT)),
+                                    lambda r: vals[r * 8 + 1: r * 8 + 8]) AS matrix FROM v),
+h AS (SELECT vec_id, matrix, list_transform(matrix, lambda row: CAST(COALESCE(list_position(row, 0), 0) AS BIGINT)) AS hits
+      FROM m)
+SELECT vec_id, CAST(len(matrix) AS INTEGER) AS n_rows,
+       CAST(CASE WHEN len(matrix) > 0 THEN len(matrix[1]) ELSE 0 END AS INTEGER) AS n_cols,
+       hits AS positions,
+       CAST(NULLIF(list_position(list_transform(hits, lambda x: x > 0), true), 0) AS INTEGER) AS first_row,
+       hits[NULLIF(list_position(list_transform(hits, lambda x: x > 0), true), 0)] AS first_col
+FROM h
+"""

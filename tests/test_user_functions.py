@@ -12,6 +12,14 @@ from tessera.plans import user_functions
 from tessera.session import join_path, new_work_dir
 from tessera.sources.generate import generate_sales, generate_transactions
 from tessera.sources.text_files import read_documents
+from tests.compare import assert_same_rows
+
+
+def test_matches_oracle(spark, tables, odd_tables):
+    for folder in (tables, odd_tables):
+        assert_same_rows(user_functions.run_apply_function(spark, folder), folder, user_functions.APPLY_FUNCTION_SQL)
+        assert_same_rows(user_functions.run_locate_in_matrix(spark, folder), folder,
+                         user_functions.LOCATE_IN_MATRIX_SQL)
 
 
 def test_apply_function_equals_plain_python(spark, tables, odd_tables):
