@@ -57,3 +57,11 @@ def test_bands_and_rule_order(spark):
     tagged = validate_rows(ages, [("missing", age.isNull()), ("young", age < 18)]).collect()
     assert [(r["failure"], r["valid"]) for r in tagged] == [
         ("young", False), (None, True), (None, True), ("young", False), (None, True), ("missing", False)]
+
+
+def test_command_line_runs_a_job(spark, tables, capsys):
+    from tessera.__main__ import find_job, main
+    assert find_job("top_words").__name__ == "run_top_words"
+    assert main(["top_words", tables, "--show", "3"]) == 0
+    printed = capsys.readouterr().out
+    assert "| rank | word" in printed and printed.count("\n") == 7
