@@ -97,7 +97,9 @@ def price_feed_rows(sums: DataFrame, sum_col: str, n_col: str) -> DataFrame:
     """
     mean = F.col(sum_col).cast("decimal(38,10)") / F.col(n_col)
     content = F.round(mean, 2).cast("decimal(38,2)").cast("string")
-    return to_envelope(sums, "date", content, "price_api", "price", mean)
+    # The value is the exact sum divided by the count in double precision.
+    value = F.col(sum_col).cast("double") / F.col(n_col)
+    return to_envelope(sums, "date", content, "price_api", "price", value)
 
 
 def daily_prices(points: DataFrame) -> DataFrame:
