@@ -336,8 +336,12 @@ def summarize_columns(columns: DataFrame) -> DataFrame:
         F.max(F.when(F.col("probability") == p, F.col("value"))).alias(alias)
         for p, alias in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]])
     present = F.when(~missing("x"), F.col("x"))
+    # The mean is the exact (decimal) sum of the two-decimal amounts divided by
+    # their count, so it does not depend on summation order.
     basic = columns.groupBy("column_name").agg(
-        F.min(present).alias("min"), F.avg(present).alias("mean"), F.max(present).alias("max"),
+        F.min(present).alias("min"),
+        (F.sum(present.cast(MONEY)).cast("double") / F.count(present)).alias("mean"),
+        F.max(present).alias("max"),
         F.count_if(missing("x")).alias("missing"))
     return (basic.join(quartiles, "column_name", "left")
                  .select("column_name", F.col("min").cast("double").alias("min"), "q1", "median",
@@ -368,7 +372,7 @@ WITH v AS (
   UNION ALL
   SELECT 'customer_txns.amount', CASE WHEN isnan(amount) THEN NULL ELSE amount END FROM customer_txns)
 SELECT column_name, min(x) AS min, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
-       avg(x) AS mean, quantile_cont(x, 0.75) AS q3, max(x) AS max,
+       CAST(SUM(CAST(x AS DECIMAL(18,2))) AS DOUBLE) / COUNT(x) AS mean, quantile_cont(x, 0.75) AS q3, max(x) AS max,
        COUNT(*) - COUNT(x) AS missing
 FROM v GROUP BY column_name
 """
