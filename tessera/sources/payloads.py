@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import date_from_iso_prefix
+
 PRICE_POINTS = "array<array<double>>"
 NEWS_ITEMS = "array<struct<title:string,published_at:string>>"
 MALFORMED = "malformed JSON"
@@ -48,12 +50,6 @@ def parse_price_feed(payloads: DataFrame, keep: list[str], body: str = "body") -
     return out, rejects
 
 
-def iso_date_prefix(text: str | Column) -> Column:
-    """The calendar date written in the first ten characters (offset ignored); NULL if none."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")).cast("date")
-
-
 def parse_news_feed(payloads: DataFrame, keep: list[str], body: str = "body") -> tuple[DataFrame, DataFrame]:
     """One row per element of each body's ``results`` array.
 
@@ -66,6 +62,6 @@ def parse_news_feed(payloads: DataFrame, keep: list[str], body: str = "body") ->
                          .alias("position", "_item"))
     out = items.select(*keep, F.col("position").cast("int").alias("position"),
                        F.col("_item.published_at").alias("published_at"),
-                       iso_date_prefix(F.col("_item.published_at")).alias("date"),
+                       date_from_iso_prefix(F.col("_item.published_at")).alias("date"),
                        F.col("_item.title").alias("title"))
     return out, rejects

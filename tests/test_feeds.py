@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from tessera.plans import feeds
-from tessera.sources.payloads import iso_date_prefix, parse_price_feed
+from tessera.functions.dates import date_from_iso_prefix
+from tessera.sources.payloads import parse_price_feed
 from tests.compare import assert_same_rows
 
 ORACLE_CASES = [
@@ -38,7 +39,7 @@ def test_bodies_edge_cases(spark):
 
 def test_offset_is_ignored_for_the_date(spark):
     df = spark.createDataFrame([("2025-03-01T23:30:00-05:00",), ("nope",), (None,)], "t string")
-    assert [r[0] for r in df.select(iso_date_prefix("t")).collect()] == [dt.date(2025, 3, 1), None, None]
+    assert [r[0] for r in df.select(date_from_iso_prefix("t")).collect()] == [dt.date(2025, 3, 1), None, None]
 
 
 def test_merge_is_idempotent(spark, tables):

@@ -65,3 +65,16 @@ def test_command_line_runs_a_job(spark, tables, capsys):
     assert main(["top_words", tables, "--show", "3"]) == 0
     printed = capsys.readouterr().out
     assert "| rank | word" in printed and printed.count("\n") == 7
+
+
+def test_first_per_key_and_rejects(spark):
+    from tessera.operators.windows import first_per_key
+    from tessera.session import join_path, new_work_dir
+    from tessera.sources.rejects import reject_rows, write_rejects
+    # Made-up rows: key 1 appears three times.
+    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 5, "z")], "k int, o int, v string")
+    assert sorted((r.k, r.v) for r in first_per_key(df, ["k"], ["o"]).collect()) == [(1, "a"), (2, "z")]
+    target = join_path(new_work_dir(spark, "test_rejects_table"), "rejects")
+    write_rejects(reject_rows(df.where("k = 1"), F.lit("bad_value"), F.col("v"), key="k"), target)
+    rows = spark.read.parquet(target).collect()
+    assert len(rows) == 3 and {r.level for r in rows} == {"ERROR"} and {r.message for r in rows} == {"a", "b", "c"}
