@@ -81,3 +81,56 @@ def test_list_operations(spark, lists, n):
         idx = n + len(a) if n < 0 else n
         ok = 0 <= idx < len(a)
         assert (list(row[0]), list(row[1]), row[2], row[3]) == (rotated, cleaned, ok, a[idx] if ok else None)
+
+
+def _py_ledger(ops):
+    out, balance = [], {}
+    for acct, kind, cents in ops:
+        b = balance.get(acct, 0)
+        ok = False
+        if cents is not None:
+            k = kind.strip().lower()
+            if k in ("open", "deposit"):
+                b, ok = b + cents, True
+            elif k == "withdraw" and cents <= b:
+                b, ok = b - cents, True
+        balance[acct] = b
+        out.append((ok, b))
+    return out
+
+
+kinds = st.sampled_from(["open", "deposit", "withdraw", " Withdraw", "DEPOSIT", "transfer"])
+ops_lists = st.lists(st.tuples(st.integers(1, 3), kinds, st.one_of(st.none(), st.integers(-500, 5000))),
+                     min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(ops_lists)
+def test_ledger_equals_sequential_python(spark, ops):
+    import decimal
+    from tessera.operators.ledger import settle
+    rows = [(i, acct, kind, None if c is None else decimal.Decimal(c) / 100) for i, (acct, kind, c) in enumerate(ops)]
+    df = spark.createDataFrame(rows, "seq long, account long, kind string, amount decimal(14,2)")
+    got = {r["seq"]: (r["accepted"], int(r["balance"] * 100))
+           for r in settle(df, "account", ["seq"], "kind", "amount").collect()}
+    assert [got[i] for i in range(len(ops))] == _py_ledger(ops)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(-50, 400))), min_size=1, max_size=40),
+       st.integers(-10, 2000), st.integers(1, 4))
+def test_running_target_equals_brute_force(spark, rows, target, prefix):
+    from tessera.operators.windows import min_rows_to_target
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g long, v double")
+    got = {r["g"]: r["m"] for r in min_rows_to_target(df, ["g"], "v", target, name="m", prefix_rows=prefix).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        values = sorted((v for h, v in rows if h == g and v is not None and v > 0), reverse=True)
+        total, answer = 0, -1
+        for i, v in enumerate(values, 1):
+            total += v
+            if total >= target:
+                answer = i
+                break
+        expected[g] = answer
+    assert got == expected
