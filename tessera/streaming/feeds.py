@@ -22,7 +22,7 @@ from tessera.sources.files import path_exists
 from tessera.sources.payloads import parse_news_feed, parse_price_feed
 from tessera.sources.tables import list_versions
 from tessera.streaming.common import (CATCH_UP, file_stream, read_before, read_latest, run_until_caught_up,
-                                      write_version)
+                                      start_with_partitions, state_partitions, write_version)
 
 PAYLOAD_SCHEMA = StructType([
     StructField("payload_id", LongType()), StructField("asset", StringType()),
@@ -94,14 +94,16 @@ def feed_from_state(prices: DataFrame, headlines: DataFrame) -> DataFrame:
 
 def start_market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
                              price_pattern: str | None = None, news_pattern: str | None = None,
-                             max_files: int | None = None, trigger: dict | None = None):
+                             max_files: int | None = None, trigger: dict | None = None,
+                  partitions: int | None = None):
     """Start (or resume from ``work``'s checkpoint) the merged feed stream."""
     prices = file_stream(spark, price_source, PAYLOAD_SCHEMA, price_pattern, max_files)
     news = file_stream(spark, news_source, PAYLOAD_SCHEMA, news_pattern, max_files)
-    return (feed_changes(prices, news).writeStream
+    writer = (feed_changes(prices, news).writeStream
             .foreachBatch(lambda df, batch_id: fold_feed(df.sparkSession, df, batch_id, work))
             .option("checkpointLocation", join_path(work, "checkpoint"))
-            .trigger(**(trigger or CATCH_UP)).start())
+            .trigger(**(trigger or CATCH_UP)))
+    return start_with_partitions(spark, partitions, writer.start)
 
 
 def read_feed(spark: SparkSession, work: str) -> DataFrame:
@@ -120,17 +122,18 @@ def read_feed(spark: SparkSession, work: str) -> DataFrame:
 
 def market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
                        price_pattern: str | None = None, news_pattern: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, partitions: int | None = None) -> DataFrame:
     """Fold every response that has arrived into the feed; returns the current feed."""
     run_until_caught_up(start_market_feed_stream(spark, price_source, news_source, work,
-                                                 price_pattern, news_pattern, max_files))
+                                                 price_pattern, news_pattern, max_files, partitions=partitions))
     return read_feed(spark, work)
 
 
 def run_market_feed_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The merged feed stream over the payload files of ``tables``, from a fresh checkpoint."""
     return market_feed_stream(spark, tables, tables, new_work_dir(spark, "market_feed_stream"),
-                              price_pattern="price_payloads.parquet", news_pattern="news_payloads.parquet")
+                              price_pattern="price_payloads.parquet", news_pattern="news_payloads.parquet",
+                              partitions=state_partitions(spark))
 
 
 # The stream's result equals the batch merge over the same responses.
