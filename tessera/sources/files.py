@@ -113,7 +113,8 @@ def format_rows(df: DataFrame, n: int = 20) -> str:
 
 
 def show_rows(df: DataFrame, n: int = 20) -> str:
-    """Log the first ``n`` rows of ``df`` and return the rendered table."""
+    """Print (and log) the first ``n`` rows of ``df`` as a table; returns the text."""
     text = format_rows(df, n)
+    print(text)
     log.info("first %d rows:\n%s", n, text)
     return text
