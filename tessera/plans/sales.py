@@ -68,7 +68,10 @@ def run_sales_summary(spark: SparkSession, tables: str, target: str | None = Non
     written = spark.read.parquet(target).orderBy(F.asc_nulls_first("country"), "year", "month")
     if show:
         show_rows(written, show)
-    log.info("sales summary written to %s in %.2f s", target, time.perf_counter() - start)
+    elapsed = time.perf_counter() - start
+    log.info("sales summary written to %s in %.2f s", target, elapsed)
+    if show:
+        print(f"sales summary written to {target} in {elapsed:.2f} s")
     return written
 
 
