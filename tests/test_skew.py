@@ -67,3 +67,10 @@ def test_rank_selection_with_a_value_repeated_across_a_third(spark, skewed):
     expected = heavy.agg(F.percentile("v", probs)).collect()[0][0]
     for p, v in zip(probs, expected):
         assert math.isclose(got[p], v, rel_tol=1e-12, abs_tol=1e-9), (p, got[p], v)
+
+
+def test_bucketed_numbering_keeps_null_keys(spark):
+    # Made-up rows with a NULL group and a NULL bucket value.
+    df = spark.createDataFrame([(1, None, 1), (2, None, 2), (3, 5, None), (4, 5, 3)], "id long, k int, t int")
+    out = number_rows(df, ["k"], ["t", "id"], name="p", bucket=F.col("t"))
+    assert sorted((r.id, r.p) for r in out.collect()) == [(1, 0), (2, 1), (3, 0), (4, 1)]
