@@ -74,3 +74,10 @@ def test_bucketed_numbering_keeps_null_keys(spark):
     df = spark.createDataFrame([(1, None, 1), (2, None, 2), (3, 5, None), (4, 5, 3)], "id long, k int, t int")
     out = number_rows(df, ["k"], ["t", "id"], name="p", bucket=F.col("t"))
     assert sorted((r.id, r.p) for r in out.collect()) == [(1, 0), (2, 1), (3, 0), (4, 1)]
+
+
+def test_running_target_keeps_null_group(spark):
+    # Made-up values, one group with a NULL key.
+    df = spark.createDataFrame([(None, 5.0), (None, 6.0), (1, 2.0)], "g long, v double")
+    out = {r.g: r.m for r in min_rows_to_target(df, ["g"], "v", 10, name="m", prefix_rows=1).collect()}
+    assert out == {None: 2, 1: -1}
