@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.arrays import ordered_list
 from tessera.operators.ledger import lockout_outcomes, normalized_kind, settle
-from tessera.operators.windows import number_rows
+from tessera.operators.windows import join_on_keys, number_rows
 from tessera.sources.files import read_table
 
 OP_COLUMNS = ["op_id", "account_id", "op_ts", "kind", "amount"]
@@ -143,7 +143,7 @@ def pair_by_position(left: DataFrame, right: DataFrame, by: list[str], order_by:
         n = number_rows(df, by, order_by, name="n", start=1, bucket=bucket)
         return n.select(*by, F.col("n").cast("int").alias("n"),
                         *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
-    return numbered(left, left_prefix).join(numbered(right, right_prefix), [*by, "n"])
+    return join_on_keys(numbered(left, left_prefix), numbered(right, right_prefix), [*by, "n"])
 
 
 def pair_deposits_withdrawals(ops: DataFrame) -> DataFrame:
