@@ -57,7 +57,8 @@ def run_prepare_features(spark: SparkSession, tables: str, target: str | None =
     flagged = one_hot(prepared, "region_grouped", "region")
     write_csv(flagged, target or join_path(work, "prepared_csv"))
     if show:
-        show_rows(flagged, show)
+        # The first rows by txn_id: a top-k, not a sort of the whole table.
+        show_rows(flagged.orderBy("txn_id").limit(show), show)
     return prepared
 
 
