@@ -39,8 +39,9 @@ def hour_bucket(ts: str) -> F.Column:
 
 def settle_ledger(ops: DataFrame) -> DataFrame:
     """Replay each account in (op_ts, op_id) order; refuse overdrawing withdrawals."""
-    settled = settle(distinct_ops(ops).select(*OP_COLUMNS), "account_id", ["op_ts", "op_id"],
-                     "kind", "amount")
+    # Copies of an operation are dropped inside the fold's single shuffle by account.
+    settled = settle(ops.select(*OP_COLUMNS, "received_at"), "account_id", ["op_ts", "op_id"],
+                     "kind", "amount", distinct_rows=True)
     return settled.select(*OP_COLUMNS, "accepted", "balance")
 
 
