@@ -177,8 +177,13 @@ FROM d JOIN w ON d.account_id = w.account_id AND d.n = w.n
 # ---------------------------------------------------------------- lists and maps
 
 def collect_account_amounts(ops: DataFrame) -> DataFrame:
-    """Per account, its operation amounts in (op_ts, op_id) order, NULLs kept."""
-    return (distinct_ops(ops).groupBy("account_id")
+    """Per account, its operation amounts in (op_ts, op_id) order, NULLs kept.
+
+    One shuffle by account: copies are dropped and the list is built within
+    that partitioning (each account's list is one output row in any case).
+    """
+    per_account = ops.select("account_id", "op_id", "op_ts", "amount").repartition("account_id").distinct()
+    return (per_account.groupBy("account_id")
             .agg(ordered_list(F.struct("op_ts", "op_id"), "amount").alias("amounts")))
 
 
