@@ -73,3 +73,10 @@ def test_jobs_compute_days_in_utc(spark, tables):
         assert out.count() > 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_ledger_and_amount_lists_shuffle_once(spark, tables):
+    ops = spark.read.parquet(f"{tables}/account_ops.parquet")
+    for df in (accounts.settle_ledger(ops), accounts.collect_account_amounts(ops)):
+        plan = _plan(df)
+        assert plan.count("Arguments: hashpartitioning") == 1, plan
