@@ -58,14 +58,9 @@ def title_case_runs(text: str | Column) -> Column:
     """Upper-case the first letter of every run of letters, lower-case the rest.
 
     Any non-letter (digits included) ends a run, as Python's ``str.title``
-    does. Implemented as two regular-expression passes over the lower-cased
-    text: letters that follow a letter stay lower, the others are upper-cased
-    by matching each run and rebuilding it.
+    does. Runs are found before any letter changes, as some letters change
+    into several characters.
     """
-    lowered = F.lower(_c(text))
-    # Split into runs of letters and runs of non-letters, capitalize letter runs, join back.
-    pieces = F.regexp_extract_all(lowered, F.lit(r"(?U)\p{L}+|[^\p{L}]+"), 0)
-    fixed = F.transform(pieces, lambda p: F.when(p.rlike(r"^\p{L}"),
-                                                 F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
-                                           .otherwise(p))
+    pieces = F.regexp_extract_all(_c(text), F.lit(r"(?U)\p{L}+|[^\p{L}]+"), 0)
+    fixed = F.transform(pieces, lambda p: F.when(p.rlike(r"^\p{L}"), F.initcap(p)).otherwise(p))
     return F.array_join(fixed, "")

@@ -14,7 +14,7 @@ from tessera.functions.text import (EMAIL_PATTERN, PHONE_PATTERN, SENTENCE_MARKS
 from tessera.operators.aggregates import top_k_frequent
 from tessera.operators.windows import global_row_number
 from tessera.session import join_path, new_work_dir
-from tessera.sources.files import append_table, read_table
+from tessera.sources.files import append_table, path_exists, read_table
 
 UTC = dt.timezone.utc
 
@@ -115,31 +115,37 @@ FROM articles a JOIN p ON a.created_at >= p.lo AND a.created_at < p.hi
 # ---------------------------------------------------------------- stamping
 
 def stamp_new_rows(df: DataFrame, id_col: str, order_by: list[str], as_of: str | dt.datetime,
-                   time_col: str) -> DataFrame:
-    """Give rows with a NULL ``id_col`` ids after the largest existing id, and a time.
+                   time_col: str, after: int = 0) -> DataFrame:
+    """Give rows with a NULL ``id_col`` ids after ``after`` and the largest existing id, and a time.
 
     Drafts are numbered in ``order_by`` order without gathering them in one
     task; the largest id is a single scalar.
     """
-    max_id = df.agg(F.max(id_col)).collect()[0][0] or 0
+    max_id = max(df.agg(F.max(id_col)).collect()[0][0] or 0, after)
     drafts = df.where(F.col(id_col).isNull())
     numbered = global_row_number(drafts.drop(id_col), order_by, name=id_col, start=max_id + 1)
     return numbered.withColumn(time_col, F.lit(_as_utc(as_of)))
 
 
-def stamp_new_articles(articles: DataFrame, as_of: str = "2024-01-01T00:00:00") -> DataFrame:
-    """Drafts with new ids after the largest existing id, created at ``as_of``."""
-    stamped = stamp_new_rows(articles, "article_id", ["title", "content"], as_of, "created_at")
+def stamp_new_articles(articles: DataFrame, as_of: str = "2024-01-01T00:00:00", after: int = 0) -> DataFrame:
+    """Drafts with new ids after ``after`` and the largest existing id, created at ``as_of``."""
+    stamped = stamp_new_rows(articles, "article_id", ["title", "content"], as_of, "created_at", after)
     return stamped.select(F.col("article_id").cast("long"), "title", "content", "created_at")
 
 
 def run_stamp_new_articles(spark: SparkSession, tables: str, as_of: str = "2024-01-01T00:00:00",
                            target: str | None = None) -> DataFrame:
-    """Stamp the drafts and append them to the article table at ``target``."""
+    """Stamp the drafts, append them to the article table at ``target`` and return them.
+
+    Ids go on after the largest one of either table, so that repeated runs
+    into one target never give an id twice.
+    """
     target = target or join_path(new_work_dir(spark, "stamp_new_articles"), "articles")
-    stamped = stamp_new_articles(read_table(spark, tables, "articles"), as_of)
-    append_table(stamped, target)
-    return spark.read.parquet(target)
+    articles = read_table(spark, tables, "articles")
+    saved = [t.agg(F.max("article_id")).first()[0] or 0
+             for t in (articles, *([spark.read.parquet(target)] if path_exists(spark, target) else []))]
+    append_table(stamp_new_articles(articles, as_of, max(saved)), target)
+    return spark.read.parquet(target).where(F.col("article_id") > max(saved))
 
 
 STAMP_NEW_ARTICLES_SQL = """

@@ -60,7 +60,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     # Unquoted empty fields read as NULL and quoted ones ("") as empty text,
     # matching what ``write_csv`` writes.
     reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-              .option("nullValue", _NULL_MARK).option("emptyValue", ""))
+              .option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", '"'))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
@@ -77,7 +77,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite").option("header", "true")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-       .option("emptyValue", '""').csv(path))
+       .option("emptyValue", '""').option("escape", '"').csv(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

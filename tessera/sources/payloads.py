@@ -19,7 +19,15 @@ MALFORMED = "malformed JSON"
 
 
 def _parsed(payloads: DataFrame, body: str) -> DataFrame:
-    return payloads.withColumn("_v", F.try_parse_json(F.col(body)))
+    """``payloads`` with ``_v``, the parsed body.
+
+    The parser stops after the first value, so text behind it shows only
+    inside brackets: a body is valid if it can stand as the one element of an
+    array and as the value of a field.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    inside = [F.try_parse_json(F.concat(F.lit(a), F.col(body), F.lit(b))).isNotNull() for a, b in ("[]", ('{"b":', "}"))]
+    return payloads.withColumn("_v", F.when(inside[0] & inside[1], F.try_parse_json(F.col(body))))
 
 
 def _bad(df: DataFrame, body: str) -> Column:

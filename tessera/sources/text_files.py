@@ -8,6 +8,8 @@ the driver. A requested path names a file or a folder, relative to the root.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def read_documents(spark: SparkSession, root: str, requested: DataFrame, path_co
         contents = source.select(_relative(F.col("path"), root).alias("file"),
                                  F.decode(F.col("content"), "UTF-8").alias("text"))
         # File scans skip empty files; the source's file listing supplies them with empty text.
-        listing = (spark.createDataFrame([(p,) for p in source.inputFiles()], "uri string")
+        listing = (spark.createDataFrame([(unquote(p),) for p in source.inputFiles()], "uri string")
                         .select(_relative(F.col("uri"), root).alias("file")))
         files = (listing.join(contents, "file", "left")
                         .select("file", F.coalesce(F.col("text"), F.lit("")).alias("text")))

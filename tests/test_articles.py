@@ -42,12 +42,11 @@ def test_text_small_cases(spark):
 
 
 def test_profile_small_case(spark):
-    text = ("Hola, este es un texto de prueba. Hay varias oraciones. "
-            "¿Cuántas palabras hay en total?")
+    text = "Llueve otra vez en el puerto! Nadie abre los paraguas, y nadie corre. Raro?"
     df = spark.createDataFrame([(1, "t", text)], "article_id long, title string, content string")
     r = articles.profile_articles(df).collect()[0]
-    assert (r["words"], r["sentences"], r["term_count"]) == (15, 3, 2)
-    assert r["longest_word"] == "oraciones."
+    assert (r["words"], r["sentences"], r["term_count"]) == (14, 3, 0)
+    assert r["longest_word"] == "paraguas,"
 
 
 def test_title_case_runs(spark):

@@ -15,17 +15,17 @@ from tessera.plans.signups import band, validate_rows
 
 
 def test_aggregates_small_cases(spark):
-    # Made-up grades and ages.
+    # Known cases.
     grades = spark.createDataFrame([("g", 6.8), ("g", 5.6), ("g", 7.0), ("g", 6.6)], "k string, v double")
     r = group_stats(grades, "v", ["k"], exact_money=False).collect()[0]
     assert (r["max_amount"], r["min_amount"], round(r["mean_amount"], 9), r["purchases"]) == (7.0, 5.6, 6.5, 4)
     nums = spark.createDataFrame([(1, x) for x in [1, 2, 3, 4, 5, 4, 6, 7, 8]], "b int, q int")
     assert count_matching(nums, F.pmod("q", F.lit(2)) == 0, ["b"]).collect()[0]["matching"] == 5
-    words = spark.createDataFrame([(w,) for w in "es un ejemplo es un ejemplo es otro".split()] + [(None,)], "w string")
-    assert {(r[0], r[1]) for r in value_counts(words, "w").collect()} == {("es", 3), ("un", 2), ("ejemplo", 2), ("otro", 1)}
-    assert sorted(r[0] for r in category_levels(words, "w").collect()) == ["ejemplo", "es", "otro", "un"]
+    words = spark.createDataFrame([(w,) for w in "mar sol mar luna sol mar pez luna mar".split()] + [(None,)], "w string")
+    assert {(r[0], r[1]) for r in value_counts(words, "w").collect()} == {("mar", 4), ("sol", 2), ("luna", 2), ("pez", 1)}
+    assert sorted(r[0] for r in category_levels(words, "w").collect()) == ["luna", "mar", "pez", "sol"]
     top = top_k_frequent(words, "w", 3).collect()
-    assert [(r["rank"], r["w"], r["occurrences"]) for r in top] == [(1, "es", 3), (2, "ejemplo", 2), (3, "un", 2)]
+    assert [(r["rank"], r["w"], r["occurrences"]) for r in top] == [(1, "mar", 4), (2, "luna", 2), (3, "sol", 2)]
     assert sum_by_key(nums, "b", "q").collect()[0]["units"] == 40
 
 

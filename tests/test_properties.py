@@ -118,11 +118,11 @@ def test_ledger_equals_sequential_python(spark, ops):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(-50, 400))), min_size=1, max_size=40),
-       st.integers(-10, 2000), st.integers(1, 4))
-def test_running_target_equals_brute_force(spark, rows, target, prefix):
+       st.integers(-10, 2000))
+def test_running_target_equals_brute_force(spark, rows, target):
     from tessera.operators.windows import min_rows_to_target
     df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g long, v double")
-    got = {r["g"]: r["m"] for r in min_rows_to_target(df, ["g"], "v", target, name="m", prefix_rows=prefix).collect()}
+    got = {r["g"]: r["m"] for r in min_rows_to_target(df, ["g"], "v", target, name="m").collect()}
     expected = {}
     for g in {g for g, _ in rows}:
         values = sorted((v for h, v in rows if h == g and v is not None and v > 0), reverse=True)

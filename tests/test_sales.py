@@ -77,7 +77,7 @@ def test_min_purchases_beyond_prefix(spark):
     from tessera.operators.windows import min_rows_to_target
     # Made-up values: 3000 ones need 2500 additions to reach 2500.
     df = spark.range(3000).select(F.lit(7).alias("g"), F.lit(1.0).alias("v"))
-    out = min_rows_to_target(df, ["g"], "v", 2500, prefix_rows=100).collect()
+    out = min_rows_to_target(df, ["g"], "v", 2500).collect()
     assert out[0][1] == 2500
 
 

@@ -52,11 +52,12 @@ def test_rank_selection_equals_percentile(spark, skewed):
         assert math.isclose(got[key], v, rel_tol=1e-12, abs_tol=1e-9), (key, got[key], v)
 
 
-def test_running_target_prefix_equals_full_window(spark, skewed):
-    full = min_rows_to_target(skewed, ["k"], "v", 40_000, name="m", prefix_rows=1_000_000)
-    short = min_rows_to_target(skewed, ["k"], "v", 40_000, name="m", prefix_rows=8)
-    assert full.exceptAll(short).count() == 0 and short.count() == 501
-    assert short.where("k = 0").collect()[0]["m"] > 8
+def test_running_target_of_a_hot_group_equals_a_full_window(spark, skewed):
+    got = {r.k: r.m for r in min_rows_to_target(skewed, ["k"], "v", 40_000, name="m").collect()}
+    order = Window.partitionBy("k").orderBy(F.desc("v"), "id").rowsBetween(Window.unboundedPreceding, 0)
+    running = skewed.where("v > 0").select("k", F.sum("v").over(order).alias("s"), F.count("*").over(order).alias("n"))
+    expected = {r.k: r.m for r in running.where("s >= 40000").groupBy("k").agg(F.min("n").alias("m")).collect()}
+    assert len(got) == 501 and {k: m for k, m in got.items() if m > 0} == expected
 
 
 def test_rank_selection_with_a_value_repeated_across_a_third(spark, skewed):
@@ -79,5 +80,5 @@ def test_bucketed_numbering_keeps_null_keys(spark):
 def test_running_target_keeps_null_group(spark):
     # Made-up values, one group with a NULL key.
     df = spark.createDataFrame([(None, 5.0), (None, 6.0), (1, 2.0)], "g long, v double")
-    out = {r.g: r.m for r in min_rows_to_target(df, ["g"], "v", 10, name="m", prefix_rows=1).collect()}
+    out = {r.g: r.m for r in min_rows_to_target(df, ["g"], "v", 10, name="m").collect()}
     assert out == {None: 2, 1: -1}
