@@ -37,7 +37,7 @@ def least_of(values: np.ndarray, width: int) -> np.ndarray:
 
 def planes(values: np.ndarray) -> bytes:
     """The values' bytes, first all lowest ones and so on: equal high bytes then compress to nothing."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
