@@ -7,7 +7,6 @@ statistics of an earlier fit, and nothing is captured in Python closures.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,29 +86,25 @@ def collapse_rare(df: DataFrame, col: str, k: int = 10, other: str = OTHER,
     return df.withColumn(out, F.when(kept, F.col(col)).otherwise(F.lit(other)))
 
 
-def safe_level_name(level: str) -> str:
-    """Column-name form of a level: characters outside [A-Za-z0-9_] become '_'."""
-    return re.sub(r"[^A-Za-z0-9_]", "_", level)
-
-
-def one_hot(df: DataFrame, col: str, prefix: str, levels: Sequence[str] | None = None,
-            max_levels: int = 1000) -> DataFrame:
+def one_hot(df: DataFrame, col: str, prefix: str, levels: Sequence[str] | None = None) -> DataFrame:
     """One boolean column ``<prefix>_<level>`` per level, in sorted level order.
 
-    Levels default to the distinct non-null values (at most ``max_levels``,
-    collected as a small list). Exactly one flag is true for a row whose value
-    is a level; none is dropped. Names that collide ignoring case are rejected.
+    Levels default to the distinct non-null values, of which there must be few
+    enough to be columns of a table. Exactly one flag is true for a row whose
+    value is a level; none is dropped. Column names don't tell upper from
+    lower case, so a name that is taken gets a number: ``_2``, ``_3`` and so on.
     """
     if levels is None:
-        distinct = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_levels + 1)
-        levels = sorted(r[0] for r in distinct.collect())
-        if len(levels) > max_levels:
-            raise ValueError(f"{col} has more than {max_levels} levels")
-    names = [f"{prefix}_{safe_level_name(v)}" for v in levels]
-    lowered = [n.lower() for n in names]
-    if len(set(lowered)) != len(lowered):
-        raise ValueError(f"levels of {col} collide as column names: {names}")
-    flags = [F.col(col).eqNullSafe(F.lit(v)).alias(n) for v, n in zip(levels, names)]
+        levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    taken, flags = {c.lower() for c in df.columns}, []
+    for level in levels:
+        name = plain = f"{prefix}_{level}"
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{plain}_{number}"
+        taken.add(name.lower())
+        flags.append(F.col(col).eqNullSafe(F.lit(level)).alias(name))
     return df.select("*", *flags)
 
 

@@ -53,7 +53,9 @@ def run_prepare_features(spark: SparkSession, tables: str, target: str | None =
     """
     work = new_work_dir(spark, "prepare_features")
     stats = run_fit_feature_preparation(spark, tables, join_path(work, "stats"))
-    prepared = prepare_features(read_table(spark, tables, "customer_txns"), stats)
+    # Stored once: the flags' levels, the CSV, the preview and the result all read it.
+    prepare_features(read_table(spark, tables, "customer_txns"), stats).write.parquet(join_path(work, "prepared"))
+    prepared = spark.read.parquet(join_path(work, "prepared"))
     flagged = one_hot(prepared, "region_grouped", "region")
     write_csv(flagged, target or join_path(work, "prepared_csv"))
     if show:

@@ -77,13 +77,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``, else from the context's checkpoint
     folder. When the session names neither, a ``_checkpoints`` folder inside
     the session's table warehouse (``spark.sql.warehouse.dir``, shared storage
-    on a cluster) is used and recorded in the session.
+    on a cluster) is used and recorded in the session. A cluster whose
+    warehouse is a folder of one machine is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and ("://" not in warehouse or warehouse.startswith("file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = join_path(warehouse, "_checkpoints")
     return ensure_checkpoint_dir(spark, root)
 

@@ -105,10 +105,11 @@ def test_approx_group_median_rank_bounds(spark, tables):
         assert min(abs(k - math.ceil(m / 2)) for k in ranks) <= 0.01 * m
 
 
-def test_one_hot_rejects_colliding_names(spark):
-    df = spark.createDataFrame([("a-b",), ("a_b",)], "c string")
-    with pytest.raises(ValueError):
-        one_hot(df, "c", "c")
+def test_one_hot_keeps_level_names(spark):
+    df = spark.createDataFrame([("Región 1",), ("Sur-1",), ("Sur 1",), ("sur 1",), (None,)], "c string")
+    flagged = one_hot(df, "c", "c")
+    assert flagged.columns == ["c", "c_Región 1", "c_Sur 1", "c_Sur-1", "c_sur 1_2"]
+    assert {r[0]: sum(r[1:]) for r in flagged.collect()} == {"Región 1": 1, "Sur-1": 1, "Sur 1": 1, "sur 1": 1, None: 0}
 
 
 def test_stats_reused_for_a_later_batch(spark, tables):

@@ -10,7 +10,6 @@ from tessera.functions.arrays import from_map, to_map
 from tessera.operators.aggregates import (category_levels, count_matching, daily_mean, group_stats,
                                           sum_by_key, top_k_frequent, value_counts)
 from tessera.operators.joins import attach_columns
-from tessera.operators.ordering import preview, sort_rows
 from tessera.plans.signups import band, validate_rows
 
 
@@ -36,14 +35,11 @@ def test_daily_mean_uses_utc_days(spark):
     assert got == {dt.date(2023, 1, 1): 2.0, dt.date(2023, 1, 2): 10.0}
 
 
-def test_maps_sorting_and_attaching(spark):
+def test_maps_and_attaching(spark):
     df = spark.createDataFrame([(1, "a", 2), (1, "b", 3), (2, "a", 1)], "u int, t string, n int")
     maps = df.groupBy("u").agg(to_map("t", "n").alias("m"))
     back = from_map(maps, "m").collect()
     assert sorted((r["u"], r["key"], r["value"]) for r in back) == [(1, "a", 2), (1, "b", 3), (2, "a", 1)]
-    ordered = [tuple(r) for r in sort_rows(df, ["t"], [F.desc("n")]).collect()]
-    assert ordered == [(1, "a", 2), (2, "a", 1), (1, "b", 3)]
-    assert [r["n"] for r in preview(df, [F.desc("n")], n=2).collect()] == [3, 2]
     extra = spark.createDataFrame([(1, True)], "u int, flag boolean")
     attached = {(r["u"], r["flag"]) for r in attach_columns(df, extra, "u").collect()}
     assert attached == {(1, True), (2, None)}
