@@ -23,7 +23,8 @@ REVERSE = 16  # nodes that a node takes in, a round, of those that have it as ne
 ROUNDS = 4
 PLANES_SETS, CELL = 3, 200  # groupings for the first neighbours, and the size they aim at
 OFFERS = 10  # nearest nodes that a comparison reports for each node
-BEAM, EXPANDED = 160, 32  # nodes a query holds, and of them those it looks beyond in a step
+BEAM, EXPANDED = 512, 64  # nodes a query holds, and of them those it looks beyond in a step
+SLICE_QUERIES = 50  # queries whose next nodes are unpacked at a time
 ENTRIES = 500  # nodes at which queries can start
 
 EDGES = "node long, ids array<long>, distances array<double>"
@@ -210,18 +211,19 @@ class NeighbourGraph:
 
         def run(batches):
             for batch in batches:
-                rows = []
-                for row in batch.to_pylist():
-                    near = dict(zip(row["ids"], row["distances"]))
-                    if row["others"]:
-                        apart = matrix(row["theirs"]) - np.frombuffer(row["vector"], np.float64)
-                        near.update(zip(row["others"], (apart * apart).sum(1).tolist()))
-                    best = sorted(near.items(), key=lambda x: (x[1], x[0]))[:BEAM]
-                    rows.append({"query_id": row["query_id"], "vector": row["vector"], "ids": [i for i, _ in best],
-                                 "distances": [d for _, d in best], "seen": row["seen"]})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("query_id", pa.int64()), ("vector", pa.binary()), ("ids", pa.list_(pa.int64())),
-                    ("distances", pa.list_(pa.float64())), ("seen", pa.list_(pa.int64()))]))
+                for at in range(0, batch.num_rows, SLICE_QUERIES):
+                    rows = []
+                    for row in batch.slice(at, SLICE_QUERIES).to_pylist():
+                        near = dict(zip(row["ids"], row["distances"]))
+                        if row["others"]:
+                            apart = matrix(row["theirs"]) - np.frombuffer(row["vector"], np.float64)
+                            near.update(zip(row["others"], (apart * apart).sum(1).tolist()))
+                        best = sorted(near.items(), key=lambda x: (x[1], x[0]))[:BEAM]
+                        rows.append({"query_id": row["query_id"], "vector": row["vector"], "ids": [i for i, _ in best],
+                                     "distances": [d for _, d in best], "seen": row["seen"]})
+                    yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                        ("query_id", pa.int64()), ("vector", pa.binary()), ("ids", pa.list_(pa.int64())),
+                        ("distances", pa.list_(pa.float64())), ("seen", pa.list_(pa.int64()))]))
 
         return joined.mapInArrow(run, schema)
 
