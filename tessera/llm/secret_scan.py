@@ -46,8 +46,8 @@ def looks_random(string: str, vocabulary) -> bool:
     """Whether a string is neither digest nor identifier and has few characters per token."""
     if DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string):
         return False
-    if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
-        return False  # a key mixes both; long words, rules of dashes and paths don't
+    if not any(c.isalpha() for c in string):
+        return False  # rules of dashes, dates and phone numbers
     return len(string) < CHARACTERS_PER_TOKEN * len(vocabulary.encode_ordinary(string))
 
 
