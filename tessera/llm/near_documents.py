@@ -27,6 +27,7 @@ BANDS, BAND_REGISTERS = 25, 5  # at the least similarity, all bands miss once in
 REGISTERS = BANDS * BAND_REGISTERS
 LEAST_AGREEMENT = 0.66  # of registers, for a pair to be compared exactly: 4 deviations below SIMILARITY
 GROUP_BLOCK = 1_000  # members of a bucket compared in one task
+OFFERS = 2  # partners that a text offers at first; eight times as many in each further round
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,39 +118,66 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
 
 
-def compare_rest(members: DataFrame) -> DataFrame:
-    """For members that their bucket's leader left unlinked, the likeliest partners in the bucket.
+def with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with the ``component`` of each text; a text without links is its own."""
+    found = components.select(F.col("id").alias("_id"), "component")
+    return members.join(found, F.col("text_id") == F.col("_id"), "left").drop("_id").withColumn(
+        "component", F.coalesce("component", "text_id"))
 
-    ``members``: ``bucket``, ``text_id``, ``sketch``, ``linked``. Large buckets
-    are dealt into blocks, and each pair of blocks is a group of its own, so
-    that every pair is compared while no task holds a whole bucket.
+
+def deal_members(led: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts outside their leader's component, dealt into pairs of blocks.
+
+    All members of a bucket meet in some group (``bucket``, ``i``, ``j``),
+    while no task holds a whole large bucket. ``own`` is a member's block.
+    Members of the leader's component needn't be ``offering``, as all others
+    offer to them. This stays as it is when components grow.
+    """
+    both = with_components(led, components).withColumnRenamed("component", "_own")
+    of_leader = components.select(F.col("id").alias("_id"), "component")
+    both = both.join(of_leader, F.col("leader") == F.col("_id"), "left").select(
+        "bucket", "text_id", (F.col("_own") != F.coalesce("component", "leader")).alias("offering"))
+    sizes = both.groupBy(F.col("bucket").alias("_bucket")).agg(
+        F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks"), F.max("offering").alias("any")).filter("any")
+    dealt = both.join(sizes, F.col("bucket") == F.col("_bucket")).withColumn("own", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
+    dealt = dealt.select("bucket", "text_id", "offering", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("o"))
+    return dealt.select("bucket", "text_id", "offering", "own", F.least("own", "o").alias("i"), F.greatest("own", "o").alias("j"))
+
+
+def next_partners(members: DataFrame, count: int) -> DataFrame:
+    """``text_id``, its ``count`` likeliest ``partners`` not yet offered, and ``open``, whether more are left.
+
+    ``members`` as dealt, with ``sketch``, ``component``, and ``level`` and
+    ``last``, the agreement and id of the last partner offered (level 0: none
+    is left). Partners share a bucket, lie outside the text's component and
+    agree in LEAST_AGREEMENT of the registers; they come by falling agreement,
+    then by id.
     """
-    sizes = members.groupBy(F.col("bucket").alias("_bucket")).agg(
-        F.count("*").alias("n"), F.min("linked").alias("all_linked")).filter("n > 1 and not all_linked")
-    dealt = members.join(sizes, F.col("bucket") == F.col("_bucket")).withColumn(
-        "blocks", F.ceil(F.col("n") / GROUP_BLOCK).cast("int"))
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
-    dealt = dealt.select("bucket", "text_id", "sketch", "linked", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("o"))
-    dealt = dealt.select("bucket", "text_id", "sketch", "linked", "own", F.least("own", "o").alias("i"), F.greatest("own", "o").alias("j"))
-
-    def partners(table: pa.Table) -> pa.Table:
-        ids = table.column("text_id").to_numpy()
+
+    def offer(table: pa.Table) -> pa.Table:
+        ids, own, component, level, last = (table.column(n).to_numpy() for n in ("text_id", "own", "component", "level", "last"))
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        linked, own = table.column("linked").to_numpy(), table.column("own").to_numpy()
-        across = own.min(initial=0) != own.max(initial=0)
-        a, b = [], []
-        for row in np.flatnonzero(~linked):
-            equal = (sketches == sketches[row]).mean(1)
-            equal[row] = 0
+        offering = table.column("offering").to_numpy() & (level > 0)
+        across = own.min() != own.max()
+        rows = []
+        for row in np.flatnonzero(offering):
+            equal = (sketches == sketches[row]).sum(1)
+            left = (equal >= LEAST_AGREEMENT * REGISTERS) & (component != component[row])
             if across:
-                equal[own == own[row]] = 0
-            for side in (linked, ~linked):
-                if side.any() and (best := np.flatnonzero(side)[equal[side].argmax()]) is not None and equal[best] >= LEAST_AGREEMENT:
-                    a.append(max(ids[row], ids[best]))
-                    b.append(min(ids[row], ids[best]))
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return dealt.groupBy("bucket", "i", "j").applyInArrow(partners, "a long, b long").distinct()
+                left &= own != own[row]
+            left &= (equal < level[row]) | ((equal == level[row]) & (ids > last[row]))
+            left = np.flatnonzero(left)
+            best = left[np.lexsort((ids[left], -equal[left]))[:count + 1]]  # one more tells whether any is left
+            if len(best):
+                rows.append((ids[row], equal[best].tolist(), ids[best].tolist()))
+        texts, levels, partners = zip(*rows) if rows else ((), (), ())
+        return pa.table({"text_id": pa.array(texts, pa.int64()), "levels": pa.array(levels, pa.list_(pa.int32())),
+                         "partners": pa.array(partners, pa.list_(pa.int64()))})
+
+    found = members.groupBy("bucket", "i", "j").applyInArrow(offer, "text_id long, levels array<int>, partners array<long>")
+    ranked = F.transform(F.arrays_zip("levels", "partners"), lambda x: F.struct((-x.levels).alias("level"), x.partners.alias("id")))
+    best = found.groupBy("text_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(ranked)))).alias("best"))
+    return best.select("text_id", F.slice("best", 1, count).alias("partners"), (F.size("best") > count).alias("open"))
 
 
 def overlapping(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -178,9 +206,10 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     Texts of similarity 0.8 or more are linked, and linked texts form a group.
     Exact copies count as one text. In each bucket of equal bands all texts are
     first held against the one that shares most buckets with others, which
-    links a family of copies without comparing all its pairs; what is left is
-    compared in blocks. Texts without words, null ones included, group only
-    with themselves.
+    links a family of copies without comparing all its pairs. Then each text
+    offers its likeliest partners outside its group, in rounds, until every
+    likely pair is in one group or has been compared. Texts without words, null
+    ones included, group only with themselves.
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "near_documents")
@@ -205,14 +234,31 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     pairs = led.filter("text_id != leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
     links = written(overlapping(likely_pairs(pairs, sketches), documents), "links")
 
-    known = links.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
-    rest = led.join(known, (F.col("text_id") == F.col("_a")) & (F.col("leader") == F.col("_b")), "left").select(
-        "bucket", "text_id", (F.col("_a").isNotNull() | (F.col("text_id") == F.col("leader"))).alias("linked"))
-    members = rest.join(sketches, "text_id")
-    more = compare_rest(members).join(known, (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti")
-    more = written(overlapping(more, documents), "more_links")
+    groups = written(connected_components(links), "groups")
+    dealt = written(deal_members(led, groups), "dealt")
+    members = dealt.withColumns({"level": F.lit(REGISTERS + 1), "last": F.lit(0).cast("long")})
+    compared, count, step = pairs, OFFERS, 0
+    while True:
+        members = with_components(members, groups).join(sketches, "text_id")
+        offers = written(next_partners(members, count), f"offers{step}")
+        offered = offers.select("text_id", F.explode("partners.id").alias("other")).select(
+            F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
+        known = compared.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
+        fresh = written(offered.join(known, (F.greatest("_a", "_b") == F.col("a")) & (F.least("_a", "_b") == F.col("b")), "left_anti"),
+                        f"pairs{step}")
+        if not fresh.isEmpty():
+            more = written(overlapping(fresh, documents), f"links{step}")
+            if not more.isEmpty():
+                links = links.unionByName(more)
+                groups = written(connected_components(links), f"groups{step}")
+            compared = compared.unionByName(fresh)
+        if offers.filter("open").isEmpty():
+            break
+        ends = offers.filter("open").select(F.col("text_id").alias("_text"), F.element_at("partners", -1).alias("end"))
+        members = dealt.join(ends, F.col("text_id") == F.col("_text"), "left").select(
+            dealt["*"], F.coalesce(-F.col("end.level"), F.lit(0)).alias("level"), F.coalesce("end.id", F.lit(0)).alias("last"))
+        count, step = count * 8, step + 1
 
-    groups = connected_components(links.unionByName(more))
     of_text = copies.join(groups, F.col("text_id") == F.col("id"), "left").select(
         F.col("text_key").alias("_key"), F.coalesce("component", "text_id").alias("group_id"))
     grouped = worded.select("doc_id", "text_key").join(of_text, F.col("text_key") == F.col("_key")).select("doc_id", "group_id")
