@@ -13,6 +13,7 @@ import json
 import os
 import re
 import unicodedata
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,10 @@ PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_NAMES = dict(zip(PRINTABLE, map(chr, PRINTABLE)))
 BYTE_NAMES |= {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in BYTE_NAMES)}
 
-# Texts of these characters alone are split here; all others by the tokenizers library.
-PLAIN = re.compile(r"[\t-\r\x20-\x7e\xa0-\u0220]*")
+# Texts of these characters alone are split here; all others by the tokenizers library. A capital is among them only
+# if its small letter is.
+NEARBY = [*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA0, 0x221)]
+PLAIN = re.compile("[" + "".join([re.escape(chr(c)) for c in NEARBY if all(ord(x) in NEARBY for x in chr(c).lower())]) + "]*")
 LETTERS, NUMBERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u0220", "0-9\xb2\xb3\xb9\xbc-\xbe"  # among them
 
 
@@ -66,20 +69,24 @@ class MergeTable:
     def exact(self, word: str) -> list[int]:
         """Merge the word's characters, lowest rank first, from left to right."""
         tokens = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.end]]
-        while len(tokens) > 1:
-            rank, pair = min((self.merges.get(p, (NEVER,))[0], p) for p in set(zip(tokens, tokens[1:])))
-            if rank == NEVER:
-                break
-            whole, out, i = self.merges[pair][1], [], 0
-            while i < len(tokens):
-                if i + 1 < len(tokens) and (tokens[i], tokens[i + 1]) == pair:
-                    out.append(whole)
-                    i += 2
-                else:
-                    out.append(tokens[i])
-                    i += 1
-            tokens = out
-        return tokens
+        before, after = list(range(-1, len(tokens) - 1)), [*range(1, len(tokens)), -1]
+        merge_at = lambda i: self.merges.get((tokens[i], tokens[after[i]])) if i >= 0 and after[i] >= 0 else None
+        waiting = [(merge[0], i) for i in range(len(tokens)) if (merge := merge_at(i))]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            merge = merge_at(i)
+            if not merge or merge[0] != rank:  # one of the two has merged otherwise since
+                continue
+            taken = after[i]
+            tokens[i], tokens[taken], after[i] = merge[1], -1, after[taken]
+            if after[i] >= 0:
+                before[after[i]] = i
+            after[taken] = -1
+            for side in (before[i], i):
+                if new := merge_at(side):
+                    heappush(waiting, (new[0], side))
+        return [t for t in tokens if t >= 0]
 
     def greedy(self, word: str) -> list[int]:
         """Cut the word into the longest tokens from left to right."""
@@ -240,6 +247,7 @@ class TextEncoder:
         new = list(words - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = dict(self.special), list(words - self.special.keys())
+            self.table.fitting.clear()
         spelled = [w if w.isascii() and w.isprintable() else "".join([BYTE_NAMES[b] for b in w.encode()]) for w in new]
         self.known.update((w, np.array(t, "<u4").tobytes()) for w, t in zip(new, self.table.encode_words(spelled)))
         return [b"".join([self.known[w] for w in words]) for words in split]

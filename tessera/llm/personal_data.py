@@ -259,5 +259,6 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
     by_pattern = F.filter("spans", lambda s: ~s.learned)
-    numbers = [F.size(F.filter(by_pattern, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(by_pattern, lambda s: s.kind)
+    numbers = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *numbers, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -22,8 +22,9 @@ from tessera.llm.words import split_words
 TRAINING_DOCUMENTS = 20_000  # labelled documents that the machine is fitted on, at most
 TERM_BITS = 20
 BEGINNINGS = (4, 5)  # a word stands for itself and for its first letters
-MOST_TERMS = 20_000  # those most telling of the label in the training documents
-LEAST_DEVIATIONS = 5.0  # by which a term's share of documents must differ between the labels
+LEAST_DEVIATIONS = 5.0  # from chance, for a term that tells the label alone
+PAIR_DEVIATIONS = 12.0  # from chance, for two terms that tell it together; there are far more pairs
+PAIRED_TERMS = 3_000  # the most frequent terms, all pairs of which are tried; rarer ones are met too seldom together
 
 
 def word_terms(word: bytes) -> list[int]:
@@ -61,16 +62,16 @@ class FactorizationMachine:
         self.weights = np.zeros(terms)
         self.vectors = np.random.default_rng(seed).normal(0, 0.05, (terms, factors))
 
-    def fit(self, rows: Sequence[Iterable[int]], labels: np.ndarray, epochs: int = 12, batch: int = 256,
-            step: float = 0.02, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-        """Minimise the logistic loss by Adam over shuffled batches."""
+    def fit(self, rows: Sequence[Iterable[int]], labels: np.ndarray, epochs: int = 12, steps: int = 200,
+            batch: int = 256, step: float = 0.02, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
+        """Minimise the logistic loss by Adam over shuffled batches, in at least ``epochs`` passes and ``steps`` batches."""
         parameters = [self.bias, self.weights, self.vectors]
         mean, square = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
         order, done = np.random.default_rng(seed), 0
         sizes = np.array([len(r) for r in rows])
         terms = np.concatenate([np.asarray(r, dtype=np.int64) for r in rows]) if len(rows) else np.zeros(0, np.int64)
         starts = np.cumsum(sizes) - sizes
-        for _ in range(epochs):
+        for _ in range(max(epochs, -(-steps * batch // max(len(rows), 1)) if len(rows) else 0)):
             shuffled = order.permutation(len(rows))
             for at in range(0, len(rows), batch):
                 part = shuffled[at:at + batch]
@@ -101,17 +102,46 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
-def telling_terms(rows: Sequence[Sequence[int]], labels: np.ndarray) -> dict[int, int]:
-    """Terms whose share of documents differs most between the labels, numbered."""
+def telling_terms(rows: Sequence[np.ndarray], labels: np.ndarray) -> dict[int, int]:
+    """Terms that tell the label, alone or beside another term, numbered."""
     counts = np.zeros((2, 1 << TERM_BITS))
     for row, label in zip(rows, labels):
         counts[int(label), row] += 1
     sizes = np.maximum(np.bincount(labels.astype(int), minlength=2), 1)
     share = counts.sum(0) / sizes.sum()
     spread = np.sqrt(share * (1 - share) * (1 / sizes).sum())
-    telling = np.abs(counts[1] / sizes[1] - counts[0] / sizes[0]) / np.maximum(spread, 1e-12)
-    best = np.argsort(-telling, kind="stable")[:MOST_TERMS]
-    return {int(t): i for i, t in enumerate(best[telling[best] >= LEAST_DEVIATIONS])}
+    telling = np.abs(counts[1] / sizes[1] - counts[0] / sizes[0]) >= LEAST_DEVIATIONS * np.maximum(spread, 1e-12)
+    varied = np.argsort(-share * (1 - share), kind="stable")[:PAIRED_TERMS]
+    varied = varied[spread[varied] > 0]
+    telling[varied[paired_terms(rows, labels, varied, share[varied])]] = True
+    return {int(t): i for i, t in enumerate(np.flatnonzero(telling))}
+
+
+def paired_terms(rows: Sequence[np.ndarray], labels: np.ndarray, terms: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """For each of ``terms``, whether it tells the label together with another one beyond what both tell alone.
+
+    Presence is taken as the difference from a term's share of documents, so
+    that the product for two terms follows the label only if they interact.
+    """
+    if not len(terms):
+        return np.zeros(0, bool)
+    place = np.full(1 << TERM_BITS, -1)
+    place[terms] = np.arange(len(terms))
+    together, chance = np.zeros((2, len(terms), len(terms)), np.float32)
+    for at in range(0, len(rows), 1000):
+        part = rows[at:at + 1000]
+        present = np.tile(-share.astype(np.float32), (len(part), 1))
+        for i, row in enumerate(part):
+            found = place[row]
+            present[i, found[found >= 0]] += 1
+        off = (labels[at:at + 1000] - labels.mean()).astype(np.float32)
+        together += (present * off[:, None]).T @ present
+        present *= present
+        chance += present.T @ present
+    np.fill_diagonal(together, 0)
+    deviations = np.abs(together) / np.sqrt(np.maximum(chance * labels.var(), 1e-12))
+    usual = max(1.0, float(np.median(deviations)) / 0.6745)  # of pairs that merely share a topic
+    return (deviations > PAIR_DEVIATIONS * usual).any(1)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[dict[int, int], FactorizationMachine]:
@@ -146,7 +176,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, carry=None) -> DataF
     Null and empty texts have no terms and get the score of such a text;
     repeated rows score alike. ``carry`` as for :func:`rows.annotate`.
     """
-    model = documents.sparkSession.sparkContext.broadcast(fit_toxicity(documents, labels))  # MOST_TERMS at most
+    model = documents.sparkSession.sparkContext.broadcast(fit_toxicity(documents, labels))  # 2^TERM_BITS terms at most
 
     def start():
         chosen, machine = model.value

@@ -5,6 +5,7 @@ All addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
@@ -77,6 +78,17 @@ def test_other_notations_are_learned(spark):
     assert personal_data.find_personal_data(documents, []).filter(F.expr("exists(spans, s -> s.learned)")).count() == 0
 
 
+def test_report_counts_what_the_patterns_find(spark, tmp_path):
+    value = make_up(random.Random(8))
+    texts = [f"{value['email']} {value['ip']} {value['email']}", f"{value['card']}, {value['phone']}", None, "é " + value["ip"]]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.personal_data_report(spark, str(tmp_path)).collect():
+        expected = plain_spans(texts[row.doc_id] or "")
+        assert [row[f"n_{k}"] for k in personal_data.KINDS] == [sum(s[0] == k for s in expected) for k in personal_data.KINDS]
+        listed = ",".join(":".join(map(str, s)) for s in expected)
+        assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_decoding_finds_the_likeliest_tags():
     """Viterbi against scoring every sequence, and the gradient against differences."""
     rng = np.random.default_rng(3)
