@@ -23,7 +23,7 @@ TRAINING_DOCUMENTS = 20_000  # labelled documents that the machine is fitted on,
 TERM_BITS = 20
 BEGINNINGS = (4, 5)  # a word stands for itself and for its first letters
 LEAST_DEVIATIONS = 5.0  # from chance, for a term that tells the label alone
-PAIR_DEVIATIONS = 12.0  # from chance, for two terms that tell it together; there are far more pairs
+PAIR_DEVIATIONS = 16.0  # from chance, for two terms that tell it together; there are far more pairs
 PAIRED_TERMS = 3_000  # the most frequent terms, all pairs of which are tried; rarer ones are met too seldom together
 
 
