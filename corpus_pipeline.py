@@ -28,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one holds; those with no word left go."""
-    cut = remove_repeated_lines(docs)
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("text", "n_chars")]
+    cut = remove_repeated_lines(docs, carry=others)
     emptied = (F.col("n_removed") > 0) & ~F.col("kept").rlike(r"\S")
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(dict(docs.dtypes).get("n_chars", "int"))}
     return cut.filter(~F.coalesce(emptied, F.lit(False))).select(
