@@ -119,8 +119,8 @@ def number_account_ops(ops: DataFrame) -> DataFrame:
     Accounts are numbered per hour bucket in parallel, then shifted by the
     operation count of their earlier hours.
     """
-    numbered = number_rows(distinct_ops(ops), ["account_id"], ["op_ts", "op_id"], name="position",
-                           start=0, bucket=hour_bucket("op_ts"))
+    numbered = number_rows(ops.select("op_id", "account_id", "op_ts"), ["account_id"], ["op_ts", "op_id"],
+                           name="position", start=0, bucket=hour_bucket("op_ts"), drop_copies=True)
     return numbered.select("op_id", "account_id", F.col("position").cast("long"))
 
 
@@ -137,11 +137,14 @@ FROM (SELECT DISTINCT op_id, account_id, op_ts FROM account_ops)
 
 def pair_by_position(left: DataFrame, right: DataFrame, by: list[str], order_by: list[str],
                      left_prefix: str, right_prefix: str, cols: list[str],
-                     bucket_col: str | None = None) -> DataFrame:
-    """Pair the n-th rows of two inputs per ``by`` group, stopping at the shorter list."""
+                     bucket_col: str | None = None, drop_copies: bool = False) -> DataFrame:
+    """Pair the n-th rows of two inputs per ``by`` group, stopping at the shorter list.
+
+    Rows are shuffled twice: to be numbered, and to meet the row of their number.
+    """
     def numbered(df: DataFrame, prefix: str) -> DataFrame:
-        bucket = F.date_trunc("hour", F.col(bucket_col)) if bucket_col else None
-        n = number_rows(df, by, order_by, name="n", start=1, bucket=bucket)
+        bucket = hour_bucket(bucket_col) if bucket_col else None
+        n = number_rows(df, by, order_by, name="n", start=1, bucket=bucket, drop_copies=drop_copies)
         return n.select(*by, F.col("n").cast("int").alias("n"),
                         *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
     return join_on_keys(numbered(left, left_prefix), numbered(right, right_prefix), [*by, "n"])
@@ -149,11 +152,11 @@ def pair_by_position(left: DataFrame, right: DataFrame, by: list[str], order_by:
 
 def pair_deposits_withdrawals(ops: DataFrame) -> DataFrame:
     """Each account's n-th deposit next to its n-th withdrawal."""
-    d = distinct_ops(ops).withColumn("_kind", normalized_kind("kind"))
-    deposits = d.where(F.col("_kind") == "deposit")
-    withdrawals = d.where(F.col("_kind") == "withdraw")
+    kind = normalized_kind("kind")
+    deposits, withdrawals = (ops.where(kind == name).select("op_id", "account_id", "op_ts", "amount")
+                             for name in ("deposit", "withdraw"))
     pairs = pair_by_position(deposits, withdrawals, ["account_id"], ["op_ts", "op_id"],
-                             "deposit", "withdraw", ["op_id", "amount"], bucket_col="op_ts")
+                             "deposit", "withdraw", ["op_id", "amount"], bucket_col="op_ts", drop_copies=True)
     return pairs.select("account_id", "n", "deposit_op_id", "deposit_amount", "withdraw_op_id", "withdraw_amount")
 
 

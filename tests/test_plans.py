@@ -80,3 +80,26 @@ def test_ledger_and_amount_lists_shuffle_once(spark, tables):
     for df in (accounts.settle_ledger(ops), accounts.collect_account_amounts(ops)):
         plan = _plan(df)
         assert plan.count("Arguments: hashpartitioning") == 1, plan
+
+
+def _row_shuffles(spark, df, column: str) -> int:
+    """Exchanges that carry ``column``, each counted once however often it is read."""
+    # The plan for tables too large to broadcast; without adaptive execution it shows which exchanges are shared.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = _plan(df.select("*"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    nodes = plan.split("\n\n")
+    return sum(1 for node in nodes if ") Exchange" in node and f"{column}#" in node)
+
+
+def test_numbering_shuffles_the_rows_once(spark, tables):
+    ops = spark.read.parquet(f"{tables}/account_ops.parquet")
+    assert _row_shuffles(spark, accounts.number_account_ops(ops), "op_id") == 1
+    # Deposits and withdrawals are numbered, then brought together: two shuffles of either.
+    assert _row_shuffles(spark, accounts.pair_deposits_withdrawals(ops), "op_id") == 4
