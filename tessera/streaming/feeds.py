@@ -4,9 +4,10 @@ Both payload tables are read as file streams. Price points are de-duplicated
 on (asset, epoch_ms, price) and headlines on (asset, date, title) by
 streaming ``dropDuplicates`` (state in the checkpoint), so a point seen in
 many overlapping responses counts once however late it arrives. Each
-micro-batch adds its new points to per-day exact sums and counts, adds its
-new headlines, and writes the next version of the feed state; malformed
-bodies are written to a reject table partitioned by micro-batch.
+micro-batch appends the exact sums and counts of its new points per asset and
+day, and its new headlines; earlier days are not touched. Reading the feed
+adds the parts up, and every few micro-batches they are folded into one.
+Malformed bodies are written to a reject table partitioned by micro-batch.
 """
 
 from __future__ import annotations
@@ -18,19 +19,20 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
 
 from tessera.plans.feeds import FEED_COLUMNS, MERGE_MARKET_FEEDS_SQL, PRICE_DECIMAL, price_feed_rows
 from tessera.session import join_path, new_work_dir
-from tessera.sources.files import path_exists
 from tessera.sources.payloads import parse_news_feed, parse_price_feed
-from tessera.sources.tables import list_versions
-from tessera.streaming.common import (CATCH_UP, file_stream, read_before, read_latest, run_until_caught_up,
-                                      start_with_partitions, state_partitions, write_version)
+from tessera.sources.tables import COMPACT_AFTER, fold_deltas, last_delta, read_summed, write_delta
+from tessera.streaming.common import (CATCH_UP, file_stream, run_until_caught_up, start_with_partitions,
+                                      state_partitions)
 
 PAYLOAD_SCHEMA = StructType([
     StructField("payload_id", LongType()), StructField("asset", StringType()),
     StructField("fetched_at", TimestampType()), StructField("body", StringType())])
 
-STATE_SCHEMA = StructType([
+PRICE_SCHEMA = StructType([
     StructField("asset", StringType()), StructField("date", DateType()),
     StructField("sum", DecimalType(38, 10)), StructField("n", LongType())])
+HEADLINE_SCHEMA = StructType([
+    StructField("asset", StringType()), StructField("date", DateType()), StructField("content", StringType())])
 
 CHANGE_COLUMNS = ["tag", "asset", "date", "price", "title", "payload_id", "reason", "source"]
 
@@ -63,26 +65,35 @@ def feed_changes(prices: DataFrame, news: DataFrame) -> DataFrame:
             .unionByName(rejects).select(*CHANGE_COLUMNS))
 
 
-def fold_feed(spark: SparkSession, changes: DataFrame, batch_id: int, work: str) -> None:
-    """Write this micro-batch's rejects and new headlines, and the next version of the price state.
+def add_prices(parts: DataFrame) -> DataFrame:
+    """Partial sums and counts of prices added up per asset and day."""
+    return parts.groupBy("asset", "date").agg(F.sum("sum").cast("decimal(38,10)").alias("sum"), F.sum("n").alias("n"))
 
-    Headlines are final once seen (the stream emits each one once), so they
-    are appended per micro-batch; only the per-day price sums and counts are
-    folded into a new version.
+
+def keep_headlines(parts: DataFrame) -> DataFrame:
+    """Headlines as they are: the stream emits each one once."""
+    return parts
+
+
+def append_feed(spark: SparkSession, changes: DataFrame, batch_id: int, work: str,
+                compact_after: int = COMPACT_AFTER) -> None:
+    """Append this micro-batch's rejects, new headlines and price sums.
+
+    The price sums are written last: a micro-batch shows in the feed once they
+    stand, together with its headlines.
     """
+    prices, headlines = join_path(work, "price_sums"), join_path(work, "headlines")
     changes = changes.cache()
     (changes.where(F.col("tag") == "reject").select("payload_id", "reason", "source")
             .write.mode("overwrite").parquet(join_path(work, "rejects", f"batch={batch_id}")))
-    (changes.where(F.col("tag") == "news").select("asset", "date", F.col("title").alias("content"))
-            .write.mode("overwrite").parquet(join_path(work, "headlines", f"batch={batch_id}")))
-    price_deltas = (changes.where(F.col("tag") == "price").groupBy("asset", "date")
-                           .agg(F.sum("price").cast("decimal(38,10)").alias("sum"), F.count(F.lit(1)).alias("n")))
-    state = join_path(work, "price_state")
-    previous = read_before(spark, state, batch_id + 1, STATE_SCHEMA)
-    merged = (previous.unionByName(price_deltas).groupBy("asset", "date")
-                      .agg(F.sum("sum").cast("decimal(38,10)").alias("sum"), F.sum("n").alias("n")))
-    write_version(merged.coalesce(1), state, batch_id + 1)
+    write_delta(changes.where(F.col("tag") == "news").select("asset", "date", F.col("title").alias("content")),
+                headlines, batch_id)
+    points = changes.where(F.col("tag") == "price")
+    write_delta(add_prices(points.select("asset", "date", F.col("price").alias("sum"), F.lit(1).cast("long").alias("n"))),
+                prices, batch_id)
     changes.unpersist()
+    fold_deltas(spark, headlines, HEADLINE_SCHEMA, keep_headlines, compact_after)
+    fold_deltas(spark, prices, PRICE_SCHEMA, add_prices, compact_after)
 
 
 def feed_from_state(prices: DataFrame, headlines: DataFrame) -> DataFrame:
@@ -95,12 +106,12 @@ def feed_from_state(prices: DataFrame, headlines: DataFrame) -> DataFrame:
 def start_market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
                              price_pattern: str | None = None, news_pattern: str | None = None,
                              max_files: int | None = None, trigger: dict | None = None,
-                             partitions: int | None = None):
+                             partitions: int | None = None, compact_after: int = COMPACT_AFTER):
     """Start (or resume from ``work``'s checkpoint) the merged feed stream."""
     prices = file_stream(spark, price_source, PAYLOAD_SCHEMA, price_pattern, max_files)
     news = file_stream(spark, news_source, PAYLOAD_SCHEMA, news_pattern, max_files)
     writer = (feed_changes(prices, news).writeStream
-            .foreachBatch(lambda df, batch_id: fold_feed(df.sparkSession, df, batch_id, work))
+            .foreachBatch(lambda df, batch_id: append_feed(df.sparkSession, df, batch_id, work, compact_after))
             .option("checkpointLocation", join_path(work, "checkpoint"))
             .trigger(**(trigger or CATCH_UP)))
     return start_with_partitions(spark, partitions, writer.start)
@@ -108,24 +119,21 @@ def start_market_feed_stream(spark: SparkSession, price_source: str, news_source
 
 def read_feed(spark: SparkSession, work: str) -> DataFrame:
     """The merged feed after the latest completed micro-batch."""
-    versions = list_versions(spark, join_path(work, "price_state"))
-    prices = read_latest(spark, join_path(work, "price_state"), STATE_SCHEMA)
-    folder = join_path(work, "headlines")
-    if versions and path_exists(spark, folder):
-        # Headlines of micro-batches up to the latest completed price version.
-        headlines = (spark.read.parquet(folder).where(F.col("batch") < versions[-1])
-                          .select("asset", "date", "content"))
-    else:
-        headlines = spark.createDataFrame([], "asset string, date date, content string")
-    return feed_from_state(prices, headlines)
+    prices, headlines = join_path(work, "price_sums"), join_path(work, "headlines")
+    last = last_delta(spark, prices)
+    if last is None:
+        last = -1
+    return feed_from_state(read_summed(spark, prices, PRICE_SCHEMA, add_prices, last),
+                           read_summed(spark, headlines, HEADLINE_SCHEMA, keep_headlines, last))
 
 
 def market_feed_stream(spark: SparkSession, price_source: str, news_source: str, work: str,
                        price_pattern: str | None = None, news_pattern: str | None = None,
-                       max_files: int | None = None, partitions: int | None = None) -> DataFrame:
-    """Fold every response that has arrived into the feed; returns the current feed."""
-    run_until_caught_up(start_market_feed_stream(spark, price_source, news_source, work,
-                                                 price_pattern, news_pattern, max_files, partitions=partitions))
+                       max_files: int | None = None, partitions: int | None = None,
+                       compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Add every response that has arrived to the feed; returns the current feed."""
+    run_until_caught_up(start_market_feed_stream(spark, price_source, news_source, work, price_pattern, news_pattern,
+                                                 max_files, partitions=partitions, compact_after=compact_after))
     return read_feed(spark, work)
 
 

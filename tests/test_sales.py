@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,10 @@ def test_upsert_is_idempotent_and_order_free(spark, tables):
     merge_latest(spark, early.limit(100), target, ["purchase_id"], "loaded_at")
     got = read_current(spark, target, ["purchase_id"], "loaded_at")
     assert_same_rows(got.select(*sales.PURCHASE_COLUMNS), tables, sales.UPSERT_PURCHASES_SQL)
+    last = merge_latest(spark, early.limit(10), target, ["purchase_id"], "loaded_at", compact_after=3)
+    assert os.path.exists(join_path(target, f"base={last:08d}", "_SUCCESS"))
+    got = read_current(spark, target, ["purchase_id"], "loaded_at")
+    assert_same_rows(got.select(*sales.PURCHASE_COLUMNS), tables, sales.UPSERT_PURCHASES_SQL)
 
 
 def test_results_survive_repartitioning(spark, tables):

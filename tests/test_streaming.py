@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
@@ -9,6 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import read_summed, write_delta
 from tessera.streaming import feeds as feed_stream
 from tessera.streaming import intake as intake_stream
 from tessera.streaming import ledger as ledger_stream
@@ -35,9 +37,10 @@ def test_sales_summary_stream_restarts(spark, tables):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(work, "incoming")
     _arrive(files, source, 0, 2)
-    sales_stream.sales_summary_stream(spark, source, work, max_files=1)
+    sales_stream.sales_summary_stream(spark, source, work, max_files=1, compact_after=3)
     _arrive(files, source, 2, 4)
-    result = sales_stream.sales_summary_stream(spark, source, work, max_files=1)
+    result = sales_stream.sales_summary_stream(spark, source, work, max_files=1, compact_after=3)
+    assert sorted(os.listdir(os.path.join(work, "summary_parts"))) == ["base=00000002", *[f"delta=0000000{i}" for i in range(4)]]
     assert_same_rows(result, tables, sales_stream.SALES_SUMMARY_STREAM_SQL)
 
 
@@ -85,10 +88,34 @@ def test_market_feed_stream_equals_batch(spark, tables):
     for i in (2, 0, 1):
         _arrive(price_files, psrc, i, i + 1)
         _arrive(news_files, nsrc, i, i + 1)
-        result = feed_stream.market_feed_stream(spark, psrc, nsrc, work)
+        result = feed_stream.market_feed_stream(spark, psrc, nsrc, work, compact_after=2)
     assert_same_rows(result, tables, feed_stream.MARKET_FEED_STREAM_SQL)
 
 
+def test_market_feed_shows_a_micro_batch_only_as_a_whole(spark, tables):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert feed_stream.read_feed(spark, work).count() == 0
+    feed_stream.market_feed_stream(spark, tables, tables, work, "price_payloads.parquet", "news_payloads.parquet")
+    whole = feed_stream.read_feed(spark, work).count()
+    # Headlines of a next micro-batch that stopped before its prices were written.
+    write_delta(spark.createDataFrame([("X", None, "unfinished")], feed_stream.HEADLINE_SCHEMA),
+                os.path.join(work, "headlines"), 1)
+    assert feed_stream.read_feed(spark, work).count() == whole
+
+
+def test_customer_bitmaps_count_exactly(spark):
+    # Made-up purchases: ids around block borders, below zero and missing, repeated over two micro-batches.
+    ids = [None, 0, 1, -1, 32767, 32768, 32769, -32768, -32769, 2 ** 62, 1]
+    rows = [("CL", 1, i, datetime.date(2024, 1, 5), 1.5) for i in ids] + [(None, 1, None, None, None)]
+    purchases = spark.createDataFrame(rows, "country string, country_code int, customer_id long, sale_date date, amount double")
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "parts")
+    for batch in (0, 1, 1):
+        sales_stream.append_parts(spark, purchases, batch, target)
+    parts = read_summed(spark, target, sales_stream.PART_SCHEMA, sales_stream.merge_parts)
+    got = {tuple(r) for r in sales_stream.summary_from_parts(parts).collect()}
+    assert got == {("CL", 2024, 1, 33.0, 9), (None, None, None, None, 0)}
+
+
 def test_incremental_load_skips_redeliveries(spark, tables):
     files = _stage(spark, tables, "intake_rows", "received_at", 3)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
