@@ -129,6 +129,9 @@ def test_incremental_load_skips_redeliveries(spark, tables):
     total = spark.read.parquet(f"{tables}/intake_rows.parquet").count()
     assert sum(r["rows_read"] for r in audit) == total
     assert sum(r["rows_loaded"] for r in audit) == result.count()
+    # A next micro-batch that stopped before its audit row was written.
+    result.limit(5).write.parquet(os.path.join(work, "target", "batch=3"))
+    assert intake_stream.loaded_lines(spark, work).count() == sum(r["rows_loaded"] for r in audit)
 
 
 def test_sales_summary_stream_runs_continuously(spark, tables):
