@@ -141,8 +141,7 @@ def find_repeated_lines(documents: DataFrame) -> DataFrame:
     deletion_keys(listed).write.parquet(join_path(work, "deletions"))
     keys = spark.read.parquet(join_path(work, "deletions"))
     least = lambda role: F.min(F.when(F.col("role") == role, place)).alias(f"least{role}")
-    groups = keys.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b"), *map(least, range(3)))
-    groups = groups.filter("a != b").drop("a", "b")
+    groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *map(least, range(3))).filter("n > 1").drop("n")
     partner = F.when(F.col("role") == 0, F.col("least0")).when(F.col("role") == 1, F.col("least2")).otherwise(F.col("least1"))
     neighbours = keys.join(groups, "key").filter(partner < place).select("doc_id", "line").distinct()
 
