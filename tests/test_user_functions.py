@@ -71,6 +71,8 @@ def test_read_documents_reports_missing_files(spark):
     got = {(r["path"], r["found"], r["text"], r["error"]) for r in read_documents(spark, root, requested).collect()}
     assert got == {("a/one.txt", True, "hola\nmundo\n", None), ("two.txt", True, "", None),
                    ("a", True, "hola\nmundo\n", None), ("nope.txt", False, None, "file not found")}
+    by_uri = read_documents(spark, f"file://{root}", requested)
+    assert {(r["path"], r["found"], r["text"], r["error"]) for r in by_uri.collect()} == got
     missing_root = read_documents(spark, join_path(root, "absent"), requested)
     assert missing_root.where("found").count() == 0 and missing_root.count() == 4
 
