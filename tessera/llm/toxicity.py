@@ -135,13 +135,22 @@ def paired_terms(rows: Sequence[np.ndarray], labels: np.ndarray, terms: np.ndarr
             found = place[row]
             present[i, found[found >= 0]] += 1
         off = (labels[at:at + 1000] - labels.mean()).astype(np.float32)
-        together += (present * off[:, None]).T @ present
+        add_products(together, present * off[:, None], present)
         present *= present
-        chance += present.T @ present
+        add_products(chance, present, present)
     np.fill_diagonal(together, 0)
-    deviations = np.abs(together) / np.sqrt(np.maximum(chance * labels.var(), 1e-12))
-    usual = max(1.0, float(np.median(deviations)) / 0.6745)  # of pairs that merely share a topic
-    return (deviations > PAIR_DEVIATIONS * usual).any(1)
+    variance = np.float32(labels.var())
+    for pairs, usual in zip(together, chance):  # row by row and in place, as the driver holds these tables
+        pairs[:] = np.abs(pairs) / np.sqrt(np.maximum(usual * variance, np.float32(1e-12)))
+    chance[:] = together
+    usual = max(1.0, float(np.median(chance, overwrite_input=True)) / 0.6745)  # of pairs that merely share a topic
+    return together.max(1) > PAIR_DEVIATIONS * usual
+
+
+def add_products(total: np.ndarray, a: np.ndarray, b: np.ndarray, rows: int = 500) -> None:
+    """Add ``a.T @ b`` to ``total``, some rows at a time, without a second table of its size."""
+    for at in range(0, len(total), rows):
+        total[at:at + rows] += a[:, at:at + rows].T @ b
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[dict[int, int], FactorizationMachine]:
