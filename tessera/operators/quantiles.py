@@ -70,29 +70,34 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
         hi_ok = F.col("_hi").isNull() | (F.col("_x") <= F.col("_hi"))
         return joined.where(lo_ok & hi_ok)
 
+    # Targets close together, as the two middle ranks, share a bracket, so each row is read once for both.
+    span = [*keys, "_lo", "_hi"]
     grid = [i / GRID for i in range(GRID + 1)]
-    for _ in range(MAX_ROUNDS):
-        big = state.where(too_big)
-        if big.limit(1).count() == 0:
+    for step in range(MAX_ROUNDS):
+        if state.where(too_big).isEmpty():
             break
-        joined = in_bracket(_join(data, checked_broadcast(big), keys))
-        sketch = joined.groupBy(*keys, "_k").agg(
+        # The first scan narrows smaller groups too: it reads them anyway, and few of their values are left to rank.
+        narrowed = too_big if step else too_big | (F.col("_m") > ACCURACY)
+        big = state.where(narrowed)
+        joined = in_bracket(_join(data, checked_broadcast(big.select(*span).distinct()), keys))
+        sketch = joined.groupBy(*span).agg(
             F.percentile_approx("_x", F.array(*[F.lit(g) for g in grid]), ACCURACY).alias("_grid"))
         pos = (F.col("_k") - F.col("_below")) / F.col("_m") * GRID
         lo_i = F.greatest(F.floor(pos) - 2, F.lit(0)).cast("int")
-        hi_i = F.least(F.ceil(pos) + 2, F.lit(GRID)).cast("int")
-        proposal = (_join(big, sketch, [*keys, "_k"])
+        hi_i = F.least(F.floor(pos) + 3, F.lit(GRID)).cast("int")
+        proposal = (_join(big, sketch, span)
                        .select(*keys, "_k", "_below", "_m", "_lo", "_hi", "_dv",
                                F.get("_grid", lo_i).alias("_nlo"), F.get("_grid", hi_i).alias("_nhi")))
         proposal = checked_broadcast(proposal)
-        counted = (_join(data, proposal, keys)
-                       .groupBy(*keys, "_k")
+        proposed = [*keys, "_nlo", "_nhi"]
+        counted = (_join(data, checked_broadcast(proposal.select(*proposed).distinct()), keys)
+                       .where(F.col("_x") <= F.col("_nhi"))
+                       .groupBy(*proposed)
                        .agg(F.count_if(F.col("_x") < F.col("_nlo")).alias("_lt"),
-                            F.count_if((F.col("_x") >= F.col("_nlo")) & (F.col("_x") <= F.col("_nhi"))).alias("_in"),
-                            F.approx_count_distinct(F.when((F.col("_x") >= F.col("_nlo"))
-                                                           & (F.col("_x") <= F.col("_nhi")), F.col("_x")),
+                            F.count_if(F.col("_x") >= F.col("_nlo")).alias("_in"),
+                            F.approx_count_distinct(F.when(F.col("_x") >= F.col("_nlo"), F.col("_x")),
                                                     0.05).alias("_ndv")))
-        checked = _join(proposal, counted, [*keys, "_k"])
+        checked = _join(proposal, counted, proposed)
         # A proposal is kept when it truly contains the rank; its distinct count
         # then decides whether it is small enough to rank directly.
         ok = (F.col("_lt") < F.col("_k")) & (F.col("_k") <= F.col("_lt") + F.col("_in"))
@@ -103,15 +108,16 @@ def select_ranks(data: DataFrame, keys: list[str], targets: DataFrame,
             F.when(ok, F.col("_lt")).otherwise(F.col("_below")).alias("_below"),
             F.when(ok, F.col("_in")).otherwise(F.col("_m")).alias("_m"),
             F.when(ok, F.col("_ndv")).otherwise(F.col("_dv")).alias("_dv"))
-        small = state.where(~too_big)
+        small = state.where(~narrowed)
         state = reliable_checkpoint(small.unionByName(refined))
 
-    joined = in_bracket(_join(data, checked_broadcast(state), keys))
-    per_value = joined.groupBy(*keys, "_k", "_below", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    w = (Window.partitionBy(*keys, "_k").orderBy("_x")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = per_value.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    return (ranked.where(F.col("_cum") >= F.col("_k"))
+    brackets = checked_broadcast(state.select(*span, "_below").distinct())
+    per_value = (in_bracket(_join(data, brackets, keys))
+                 .groupBy(*span, "_below", "_x").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*span).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.select(*span, "_x", (F.col("_below") + F.sum("_c").over(w)).alias("_cum"))
+    return (_join(ranked, checked_broadcast(state.select(*span, "_k")), span)
+                  .where(F.col("_cum") >= F.col("_k"))
                   .groupBy(*keys, "_k").agg(F.min("_x").alias("_value")))
 
 
@@ -148,7 +154,8 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                                (pos - F.floor(pos)).alias("_frac"))
     targets = (per_prob.select(*keys, "_n", F.explode(F.array_distinct(F.array("_k_lo", "_k_hi"))).alias("_k"))
                        .distinct())
-    values = select_ranks(data, keys, targets, resolve_limit)
+    # Stored, as both neighbours of each position are looked up in it.
+    values = reliable_checkpoint(select_ranks(data, keys, targets, resolve_limit))
     lo = values.withColumnRenamed("_k", "_k_lo").withColumnRenamed("_value", "_v_lo")
     hi = values.withColumnRenamed("_k", "_k_hi").withColumnRenamed("_value", "_v_hi")
     out = (_join(_join(per_prob, lo, [*keys, "_k_lo"]), hi, [*keys, "_k_hi"])

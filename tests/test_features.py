@@ -133,3 +133,18 @@ def test_exact_quantiles_both_paths_match_duckdb(spark, tables, limit):
     assert set(got) == set(expected)
     for key, v in expected.items():
         assert math.isclose(got[key], v, rel_tol=1e-9, abs_tol=1e-9), (key, got[key], v)
+
+
+def test_exact_quantiles_read_the_rows_four_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    values = spark.range(5_000).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("v"))
+    counted = values.mapInArrow(count, "g long, v double")
+    got = {r["g"]: r["value"] for r in exact_quantiles(counted, "v", [0.5], ["g"], resolve_limit=1_000).collect()}
+    assert got == {0: 2499.0, 1: 2500.0}
+    assert read.value == 4 * 5_000  # to count, to narrow, to verify and to rank
