@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5  # at the least similarity, all bands miss once in 20,000 pairs
 REGISTERS = BANDS * BAND_REGISTERS
 LEAST_AGREEMENT = 0.66  # of registers, for a pair to be compared exactly: 4 deviations below SIMILARITY
-GROUP_BLOCK = 1_000  # members of a bucket compared in one task
-OFFERS = 2  # partners that a text offers at first; eight times as many in each further round
+GROUP_BLOCK = 1_000  # members of a bucket compared in one task with as many others
+BLOCK_BYTES = 16 << 20  # of their texts
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,7 +76,7 @@ def draw_points(values, owner, runs, counts, low: int, width: int, horizon) -> N
 
 
 def sign_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (128 bits of the text), ``sketch`` (a byte a register) and ``bands``."""
+    """``doc_id``, ``text_key`` (128 bits of the text), ``size`` (its bytes), ``sketch`` (a byte a register) and ``bands``."""
 
     def start():
         hashes = WordHashes()
@@ -89,13 +89,13 @@ def sign_texts(documents: DataFrame) -> DataFrame:
             for i in range(BAND_REGISTERS):
                 keys = mix(keys * GOLDEN + bands[:, :, i])
             empty = np.isinf(values[:, 0])
-            return ([xxhash.xxh3_128_digest(t or b"") for t in texts],
+            return ([xxhash.xxh3_128_digest(t or b"") for t in texts], [len(t or b"") for t in texts],
                     [row.tobytes() for row in (bits & np.uint64(255)).astype(np.uint8)],
                     [None if e else k for e, k in zip(empty, keys.view(np.int64).tolist())])
 
         return compute
 
-    return annotate(documents.filter("doc_id is not null"), start, "text_key binary, sketch binary, bands array<long>",
+    return annotate(documents.filter("doc_id is not null"), start, "text_key binary, size long, sketch binary, bands array<long>",
                     [F.col("doc_id").cast("long").alias("doc_id")])
 
 
@@ -126,58 +126,81 @@ def with_components(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def deal_members(led: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold texts outside their leader's component, dealt into pairs of blocks.
-
-    All members of a bucket meet in some group (``bucket``, ``i``, ``j``),
-    while no task holds a whole large bucket. ``own`` is a member's block.
-    Members of the leader's component needn't be ``offering``, as all others
-    offer to them. This stays as it is when components grow.
+    """The members of buckets that hold texts outside their leader's component, dealt into cells of two blocks.
+
+    Two texts of different components can't both be in the leader's, so it is
+    enough that each text outside it meets all members. A cell (``bucket``,
+    ``i``, ``j``) joins one block of such texts, which are ``offered`` there,
+    with one of all members, which are ``listed``. A large group of copies thus
+    isn't repeated for a few texts beside it, and no task holds a whole large
+    bucket.
     """
     both = with_components(led, components).withColumnRenamed("component", "_own")
     of_leader = components.select(F.col("id").alias("_id"), "component")
     both = both.join(of_leader, F.col("leader") == F.col("_id"), "left").select(
-        "bucket", "text_id", (F.col("_own") != F.coalesce("component", "leader")).alias("offering"))
+        "bucket", "text_id", "size", F.col("_own").alias("component"),
+        (F.col("_own") != F.coalesce("component", "leader")).alias("outside"))
+    blocks = lambda which: F.ceil(F.greatest(F.sum(which.cast("int")) / GROUP_BLOCK, F.sum(F.when(which, F.col("size"))) / BLOCK_BYTES)).cast("int")
     sizes = both.groupBy(F.col("bucket").alias("_bucket")).agg(
-        F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks"), F.max("offering").alias("any")).filter("any")
-    dealt = both.join(sizes, F.col("bucket") == F.col("_bucket")).withColumn("own", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
-    dealt = dealt.select("bucket", "text_id", "offering", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("o"))
-    return dealt.select("bucket", "text_id", "offering", "own", F.least("own", "o").alias("i"), F.greatest("own", "o").alias("j"))
-
-
-def next_partners(members: DataFrame, count: int) -> DataFrame:
-    """``text_id``, its ``count`` likeliest ``partners`` not yet offered, and ``open``, whether more are left.
-
-    ``members`` as dealt, with ``sketch``, ``component``, and ``level`` and
-    ``last``, the agreement and id of the last partner offered (level 0: none
-    is left). Partners share a bucket, lie outside the text's component and
-    agree in LEAST_AGREEMENT of the registers; they come by falling agreement,
-    then by id.
+        blocks(F.col("outside")).alias("rows"), blocks(F.lit(True)).alias("columns")).filter("rows > 0")
+    dealt = both.join(sizes, F.col("bucket") == F.col("_bucket")).withColumns(
+        {"row": F.pmod(F.xxhash64("text_id"), "rows").cast("int"), "column": F.pmod(F.xxhash64("text_id"), "columns").cast("int")})
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    listed = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: cell(i, F.col("column")))
+    offered = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: cell(F.col("row"), j))
+    cells = F.explode(F.when(F.col("outside"), F.array_union(listed, offered)).otherwise(listed)).alias("cell")
+    return dealt.select("bucket", "text_id", "component", "outside", "row", "column", cells).select(
+        "bucket", "cell.i", "cell.j", "text_id", "component", "outside",
+        (F.col("outside") & (F.col("row") == F.col("cell.i"))).alias("offered"), (F.col("column") == F.col("cell.j")).alias("listed"))
+
+
+def link_members(members: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of similar texts in each cell.
+
+    ``members`` as dealt, with ``sketch``, ``bands`` and ``text``. Pairs that
+    agree in LEAST_AGREEMENT of the registers are compared by the multisets
+    themselves, in the first bucket that they share. Texts that a link has
+    joined already aren't compared again, so a cell gives fewer links than it
+    has members, however many pairs are alike.
     """
 
-    def offer(table: pa.Table) -> pa.Table:
-        ids, own, component, level, last = (table.column(n).to_numpy() for n in ("text_id", "own", "component", "level", "last"))
+    def link(table: pa.Table) -> pa.Table:
+        ids, component, outside, offered, listed = (
+            table.column(n).to_numpy().copy() for n in ("text_id", "component", "outside", "offered", "listed"))
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        offering = table.column("offering").to_numpy() & (level > 0)
-        across = own.min() != own.max()
-        rows = []
-        for row in np.flatnonzero(offering):
-            equal = (sketches == sketches[row]).sum(1)
-            left = (equal >= LEAST_AGREEMENT * REGISTERS) & (component != component[row])
-            if across:
-                left &= own != own[row]
-            left &= (equal < level[row]) | ((equal == level[row]) & (ids > last[row]))
-            left = np.flatnonzero(left)
-            best = left[np.lexsort((ids[left], -equal[left]))[:count + 1]]  # one more tells whether any is left
-            if len(best):
-                rows.append((ids[row], equal[best].tolist(), ids[best].tolist()))
-        texts, levels, partners = zip(*rows) if rows else ((), (), ())
-        return pa.table({"text_id": pa.array(texts, pa.int64()), "levels": pa.array(levels, pa.list_(pa.int32())),
-                         "partners": pa.array(partners, pa.list_(pa.int64()))})
-
-    found = members.groupBy("bucket", "i", "j").applyInArrow(offer, "text_id long, levels array<int>, partners array<long>")
-    ranked = F.transform(F.arrays_zip("levels", "partners"), lambda x: F.struct((-x.levels).alias("level"), x.partners.alias("id")))
-    best = found.groupBy("text_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(ranked)))).alias("best"))
-    return best.select("text_id", F.slice("best", 1, count).alias("partners"), (F.size("best") > count).alias("open"))
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        earlier = bands[:, :int(np.flatnonzero(bands[0] == table.column("bucket")[0].as_py())[0])]
+        texts, hashes, bags, links = table.column("text"), WordHashes(), {}, []
+
+        def bag_of(row: int) -> tuple[np.ndarray, np.ndarray]:
+            if row not in bags:
+                bags[row] = bag(hashes.of((texts[row].as_py() or b"").split()))
+            return bags[row]
+
+        for row in np.flatnonzero(offered):
+            others = np.flatnonzero(listed & (component != component[row]) & (~outside | (ids < ids[row])))
+            others = others[(sketches[others] == sketches[row]).sum(1) >= LEAST_AGREEMENT * REGISTERS]
+            others = others[~(earlier[others] == earlier[row]).any(1)]
+            if not len(others):
+                continue
+            similar = others[similarities(bag_of(row), [bag_of(i) for i in others]) >= SIMILARITY]
+            for other in similar:
+                if component[other] != component[row]:
+                    links.append((ids[row], ids[other]))
+                    component[component == component[other]] = component[row]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return members.groupBy("bucket", "i", "j").applyInArrow(link, "a long, b long")
+
+
+def similarities(one: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The weighted Jaccard similarity of one bag to each of the others."""
+    runs, counts = (np.concatenate(x) for x in zip(*others))
+    starts = np.cumsum([0] + [len(r) for r, _ in others[:-1]])
+    at = np.minimum(np.searchsorted(one[0], runs), len(one[0]) - 1)
+    shared = np.add.reduceat(np.where(one[0][at] == runs, np.minimum(one[1][at], counts), 0), starts)
+    return shared / (one[1].sum() + np.add.reduceat(counts, starts) - shared)
 
 
 def overlapping(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -206,10 +229,10 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     Texts of similarity 0.8 or more are linked, and linked texts form a group.
     Exact copies count as one text. In each bucket of equal bands all texts are
     first held against the one that shares most buckets with others, which
-    links a family of copies without comparing all its pairs. Then each text
-    offers its likeliest partners outside its group, in rounds, until every
-    likely pair is in one group or has been compared. Texts without words, null
-    ones included, group only with themselves.
+    links a family of copies without comparing all its pairs. Then the texts
+    outside that one's group are held against all others of the bucket, until
+    every likely pair is in one group or has been compared. Texts without words,
+    null ones included, group only with themselves.
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "near_documents")
@@ -222,42 +245,27 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     worded = signed.filter("bands is not null")
     copies = worded.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
     texts = worded.join(copies.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    entries = texts.select(F.col("doc_id").alias("text_id"), F.explode("bands").alias("bucket"))
+    entries = texts.select(F.col("doc_id").alias("text_id"), "size", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("n")).filter("n > 1")
     entries = written(entries.join(sizes, F.col("bucket") == F.col("_bucket")).drop("_bucket"), "entries")
     central = entries.groupBy(F.col("text_id").alias("_id")).agg(F.sum("n").alias("shares"))
     leaders = entries.join(central, F.col("text_id") == F.col("_id")).groupBy(F.col("bucket").alias("_bucket")).agg(
         F.max(F.struct("shares", (-F.col("text_id")).alias("text"))).alias("top"))
     led = written(entries.join(leaders, F.col("bucket") == F.col("_bucket")).select(
-        "bucket", "text_id", (-F.col("top.text")).alias("leader")), "led")
+        "bucket", "text_id", "size", (-F.col("top.text")).alias("leader")), "led")
     sketches = texts.select(F.col("doc_id").alias("text_id"), "sketch")
     pairs = led.filter("text_id != leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
     links = written(overlapping(likely_pairs(pairs, sketches), documents), "links")
 
     groups = written(connected_components(links), "groups")
     dealt = written(deal_members(led, groups), "dealt")
-    members = dealt.withColumns({"level": F.lit(REGISTERS + 1), "last": F.lit(0).cast("long")})
-    compared, count, step = pairs, OFFERS, 0
-    while True:
-        members = with_components(members, groups).join(sketches, "text_id")
-        offers = written(next_partners(members, count), f"offers{step}")
-        offered = offers.select("text_id", F.explode("partners.id").alias("other")).select(
-            F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
-        known = compared.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
-        fresh = written(offered.join(known, (F.greatest("_a", "_b") == F.col("a")) & (F.least("_a", "_b") == F.col("b")), "left_anti"),
-                        f"pairs{step}")
-        if not fresh.isEmpty():
-            more = written(overlapping(fresh, documents), f"links{step}")
-            if not more.isEmpty():
-                links = links.unionByName(more)
-                groups = written(connected_components(links), f"groups{step}")
-            compared = compared.unionByName(fresh)
-        if offers.filter("open").isEmpty():
-            break
-        ends = offers.filter("open").select(F.col("text_id").alias("_text"), F.element_at("partners", -1).alias("end"))
-        members = dealt.join(ends, F.col("text_id") == F.col("_text"), "left").select(
-            dealt["*"], F.coalesce(-F.col("end.level"), F.lit(0)).alias("level"), F.coalesce("end.id", F.lit(0)).alias("last"))
-        count, step = count * 8, step + 1
+    whole = documents.filter("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string").cast("binary").alias("text"))
+    met = texts.join(dealt.select(F.col("text_id").alias("_met")).distinct(), F.col("doc_id") == F.col("_met"), "left_semi")
+    met = met.join(whole, F.col("doc_id") == F.col("_id")).select("_id", "sketch", "bands", "text")
+    more = written(link_members(dealt.join(met, F.col("text_id") == F.col("_id")).drop("_id")), "more_links")
+    if not more.isEmpty():
+        groups = written(connected_components(links.unionByName(more)), "joined_groups")
 
     of_text = copies.join(groups, F.col("text_id") == F.col("id"), "left").select(
         F.col("text_key").alias("_key"), F.coalesce("component", "text_id").alias("group_id"))
