@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tessera.llm.rows import annotate
 
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 500_000  # words a worker remembers before it starts afresh
+HEAD = 3  # first characters by which the possible lengths of tokens are remembered
 LONG_WORD = 64  # longer words are merged one at a time
 
 # How byte-level vocabularies spell the 256 bytes: printable ones as themselves, the others from U+0100 on.
@@ -44,9 +46,17 @@ class MergeTable:
         self.ids: dict[str, int] = model["vocab"]
         self.size = max(self.ids.values()) + 1
         self.end = model.get("end_of_word_suffix") or ""
-        self.reach: dict[str, int] = {}  # length of the longest token by its first two characters
-        for name in self.ids:
-            self.reach[name[:2]] = max(self.reach.get(name[:2], 1), len(name))
+        # Tokens inside and at the end of words, and the longest lengths of each by the first characters.
+        self.inside = {name: token for name, token in self.ids.items() if not self.end or not name.endswith(self.end)}
+        self.final_lengths: dict[str, int] = {}
+        for name in self.ids.keys() - self.inside.keys() if self.end else self.ids:
+            size = len(name) - len(self.end)
+            self.final_lengths[name[:min(HEAD, size)]] = max(self.final_lengths.get(name[:min(HEAD, size)], 0), size)
+        found: dict[str, set[int]] = {}
+        for name in self.inside:
+            found.setdefault(name[:HEAD], set()).add(len(name))
+        self.long_lengths = {head: sorted(sizes - {*range(HEAD + 1)}, reverse=True) for head, sizes in found.items()}
+        self.lengths: dict[str, tuple[list[int], int]] = {}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = {}
         self.left, self.right = np.full(self.size, -1), np.full(self.size, -1)
@@ -63,7 +73,7 @@ class MergeTable:
         self.merged = np.array([self.ids[a + b] for a, b in pairs], dtype=np.int64)  # by rank
         self.inner = np.array([self.ids.get(chr(c), -1) for c in range(0x200)])
         self.final = np.array([self.ids.get(chr(c) + self.end, -1) for c in range(0x200)])
-        self.stable: dict[int, bool] = {}
+        self.stable = np.full(self.size, -1, dtype=np.int8)  # whether a token merges to itself; -1: not yet known
         self.fitting: dict[int, bool] = {}
 
     def exact(self, word: str) -> list[int]:
@@ -90,32 +100,34 @@ class MergeTable:
 
     def greedy(self, word: str) -> list[int]:
         """Cut the word into the longest tokens from left to right."""
-        ids, out, i, n = self.ids, [], 0, len(word)
-        while i < n:
-            stop = i + self.reach.get(word[i:i + 2], 1)
-            token = ids.get(word[i:] + self.end) if stop >= n or i == n - 1 else None
-            if token is not None:
+        inside, known, out, i, left = self.inside, self.lengths, [], 0, len(word)
+        while True:
+            head = word[i:i + HEAD]
+            lengths, final = known.get(head) or self._lengths(head)
+            if left <= final and (token := self.ids.get(word[i:] + self.end)) is not None:
                 out.append(token)
-                break
-            stop = min(n - 1, stop)
-            while (token := ids.get(word[i:stop])) is None:
-                stop -= 1
+                return out
+            for length in lengths:
+                if length < left and (token := inside.get(word[i:i + length])) is not None:
+                    break
             out.append(token)
-            i = stop
-        return out
+            i += length
+            left -= length
 
-    def is_stable(self, token: int, spelling: str, last: bool) -> bool:
-        """Whether merging the token's own characters gives the token."""
-        known = self.stable.get(token)
-        if known is None:
-            made = self.exact(spelling) if last else self._inner(spelling)
-            known = self.stable[token] = made == [token]
-        return known
+    def _lengths(self, head: str) -> tuple[list[int], int]:
+        """The lengths of tokens that start a text with ``head``, longest first, and of the longest one that ends a word."""
+        short = [n for n in range(len(head), 0, -1) if head[:n] in self.inside]
+        found = self.lengths[head] = self.long_lengths.get(head, []) + short, self.final_lengths.get(head, 0)
+        return found
 
-    def _inner(self, spelling: str) -> list[int]:
+    def is_stable(self, token: int) -> bool:
+        """Whether merging the token's own characters gives the token."""
+        name = self.names[token]
+        if self.end and name.endswith(self.end):
+            return self.exact(name[:-len(self.end)]) == [token]
         end, self.end = self.end, ""
         try:
-            return self.exact(spelling)
+            return self.exact(name) == [token]
         finally:
             self.end = end
 
@@ -180,29 +192,35 @@ class MergeTable:
                     ranks[e, k] = self.rank_of(tokens[e, k], tokens[e, k + 1])
         return out
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The tokens of each word (non-empty, in the vocabulary's alphabet)."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The tokens of each word (non-empty, in the vocabulary's alphabet), 4 bytes each."""
+        if not words:
+            return []
         cuts = [self.greedy(word) for word in words]
-        pairs = {a * self.size + b for cut in cuts for a, b in zip(cut, cut[1:])} - self.fitting.keys()
-        if pairs:
-            keys = np.fromiter(pairs, np.int64, len(pairs))
-            self.fitting.update(zip(keys.tolist(), self.compatible(keys // self.size, keys % self.size).tolist()))
-        failed = [i for i, (word, cut) in enumerate(zip(words, cuts)) if not self._verified(word, cut)]
-        for i, tokens in zip(failed, self.exact_all([words[i] for i in failed])):
-            cuts[i] = tokens
-        return cuts
-
-    def _verified(self, word: str, cut: list[int]) -> bool:
-        if not all(self.fitting[a * self.size + b] for a, b in zip(cut, cut[1:])):
-            return False
-        at = 0
-        for k, token in enumerate(cut):
-            last = k == len(cut) - 1
-            length = len(word) - at if last else len(self.names[token])
-            if not self.is_stable(token, word[at:at + length], last):
-                return False
-            at += length
-        return True
+        tokens = np.fromiter(chain.from_iterable(cuts), np.int64)
+        stops = np.cumsum([len(cut) for cut in cuts])
+        starts = np.r_[0, stops[:-1]]
+        for token in np.unique(tokens[self.stable[tokens] < 0]).tolist():
+            self.stable[token] = self.is_stable(token)
+        holds = self.stable[tokens] == 1
+        second = np.ones(len(tokens), dtype=bool)
+        second[starts] = False
+        second = np.flatnonzero(second)
+        holds[second] &= self.fit(tokens[second - 1], tokens[second])
+        coded = tokens.astype("<u4").tobytes()
+        out = [coded[4 * a:4 * b] for a, b in zip(starts.tolist(), stops.tolist())]
+        failed = np.flatnonzero(~np.logical_and.reduceat(holds, starts)).tolist()
+        for i, merged in zip(failed, self.exact_all([words[i] for i in failed])):
+            out[i] = np.array(merged, "<u4").tobytes()
+        return out
+
+    def fit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`compatible`, remembered for each pair."""
+        pairs, place = np.unique(a * self.size + b, return_inverse=True)
+        if new := [pair for pair in pairs.tolist() if pair not in self.fitting]:
+            keys = np.array(new, dtype=np.int64)
+            self.fitting.update(zip(new, self.compatible(keys // self.size, keys % self.size).tolist()))
+        return np.array([self.fitting[pair] for pair in pairs.tolist()], dtype=bool)[place]
 
     @property
     def names(self) -> dict[int, str]:
@@ -248,13 +266,14 @@ class TextEncoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = dict(self.special), list(words - self.special.keys())
             self.table.fitting.clear()
+            self.table.lengths.clear()
         spelled = [w if w.isascii() and w.isprintable() else "".join([BYTE_NAMES[b] for b in w.encode()]) for w in new]
-        self.known.update((w, np.array(t, "<u4").tobytes()) for w, t in zip(new, self.table.encode_words(spelled)))
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        self.known.update(zip(new, self.table.encode_words(spelled)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names with a blank between them, as for a tokenizer without a decoder."""
-        return " ".join([self.names[i] for i in np.frombuffer(ids, "<u4").tolist()])
+        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, carry=None) -> DataFrame:
