@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ BEGINNINGS = (4, 5)  # a word stands for itself and for its first letters
 LEAST_DEVIATIONS = 5.0  # from chance, for a term that tells the label alone
 PAIR_DEVIATIONS = 16.0  # from chance, for two terms that tell it together; there are far more pairs
 PAIRED_TERMS = 3_000  # the most frequent terms, all pairs of which are tried; rarer ones are met too seldom together
+PAIR_ROWS = 250  # terms whose pairs are counted at a time
 
 
 def word_terms(word: bytes) -> list[int]:
@@ -104,17 +107,19 @@ class FactorizationMachine:
 
 def telling_terms(rows: Sequence[np.ndarray], labels: np.ndarray) -> dict[int, int]:
     """Terms that tell the label, alone or beside another term, numbered."""
-    counts = np.zeros((2, 1 << TERM_BITS))
+    counts = np.zeros((2, 1 << TERM_BITS), np.int32)
     for row, label in zip(rows, labels):
         counts[int(label), row] += 1
+    met = np.flatnonzero(counts.any(0))
+    counts = counts[:, met]
     sizes = np.maximum(np.bincount(labels.astype(int), minlength=2), 1)
     share = counts.sum(0) / sizes.sum()
     spread = np.sqrt(share * (1 - share) * (1 / sizes).sum())
     telling = np.abs(counts[1] / sizes[1] - counts[0] / sizes[0]) >= LEAST_DEVIATIONS * np.maximum(spread, 1e-12)
     varied = np.argsort(-share * (1 - share), kind="stable")[:PAIRED_TERMS]
     varied = varied[spread[varied] > 0]
-    telling[varied[paired_terms(rows, labels, varied, share[varied])]] = True
-    return {int(t): i for i, t in enumerate(np.flatnonzero(telling))}
+    telling[varied[paired_terms(rows, labels, met[varied], share[varied])]] = True
+    return {int(t): i for i, t in enumerate(met[telling])}
 
 
 def paired_terms(rows: Sequence[np.ndarray], labels: np.ndarray, terms: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -125,32 +130,31 @@ def paired_terms(rows: Sequence[np.ndarray], labels: np.ndarray, terms: np.ndarr
     """
     if not len(terms):
         return np.zeros(0, bool)
-    place = np.full(1 << TERM_BITS, -1)
+    place = np.full(1 << TERM_BITS, -1, np.int32)
     place[terms] = np.arange(len(terms))
-    together, chance = np.zeros((2, len(terms), len(terms)), np.float32)
-    for at in range(0, len(rows), 1000):
-        part = rows[at:at + 1000]
-        present = np.tile(-share.astype(np.float32), (len(part), 1))
-        for i, row in enumerate(part):
-            found = place[row]
-            present[i, found[found >= 0]] += 1
-        off = (labels[at:at + 1000] - labels.mean()).astype(np.float32)
-        add_products(together, present * off[:, None], present)
-        present *= present
-        add_products(chance, present, present)
-    np.fill_diagonal(together, 0)
     variance = np.float32(labels.var())
-    for pairs, usual in zip(together, chance):  # row by row and in place, as the driver holds these tables
-        pairs[:] = np.abs(pairs) / np.sqrt(np.maximum(usual * variance, np.float32(1e-12)))
-    chance[:] = together
-    usual = max(1.0, float(np.median(chance, overwrite_input=True)) / 0.6745)  # of pairs that merely share a topic
-    return together.max(1) > PAIR_DEVIATIONS * usual
-
-
-def add_products(total: np.ndarray, a: np.ndarray, b: np.ndarray, rows: int = 500) -> None:
-    """Add ``a.T @ b`` to ``total``, some rows at a time, without a second table of its size."""
-    for at in range(0, len(total), rows):
-        total[at:at + rows] += a[:, at:at + rows].T @ b
+    deviations = np.empty((len(terms), len(terms)), np.float32)
+    for first in range(0, len(terms), PAIR_ROWS):  # the driver holds one whole table, and these rows of two more
+        block = slice(first, first + PAIR_ROWS)
+        together, chance = np.zeros((2, len(terms[block]), len(terms)), np.float32)
+        for at in range(0, len(rows), 1000):
+            part = rows[at:at + 1000]
+            present = np.tile(-share.astype(np.float32), (len(part), 1))
+            for i, row in enumerate(part):
+                found = place[row]
+                present[i, found[found >= 0]] += 1
+            off = (labels[at:at + 1000] - labels.mean()).astype(np.float32)
+            together += (present[:, block] * off[:, None]).T @ present
+            present *= present
+            chance += present[:, block].T @ present
+        each = np.arange(len(together))
+        together[each, first + each] = 0
+        chance *= variance
+        np.sqrt(np.maximum(chance, np.float32(1e-12), out=chance), out=chance)
+        np.divide(np.abs(together, out=together), chance, out=deviations[block])
+    highest = deviations.max(1)
+    usual = max(1.0, float(np.median(deviations, overwrite_input=True)) / 0.6745)  # of pairs that merely share a topic
+    return highest > PAIR_DEVIATIONS * usual
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[dict[int, int], FactorizationMachine]:
@@ -169,13 +173,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[dict[int, int
         terms = Terms()
         return lambda texts: [[terms.of(t) for t in texts]]
 
-    rows = annotate(taught, start, "terms array<int>", ["_id", "_toxic"]).toArrow().sort_by("_id")
-    target = rows.column("_toxic").to_numpy().astype(float)
+    rows = annotate(taught, start, "terms array<int>", ["_id", "_toxic"]).toArrow()
+    order = pc.sort_indices(rows, [("_id", "ascending")]).to_numpy()
+    target = rows.column("_toxic").to_numpy()[order].astype(float)
     sets = [r.values.to_numpy() if r.values is not None else np.zeros(0, np.int64) for r in rows.column("terms")]
+    sets = [sets[i] for i in order]
     chosen = telling_terms(sets, target)
     numbers = np.full(1 << TERM_BITS, -1)
     numbers[list(chosen)] = list(chosen.values())
     sets = [found[found >= 0] for found in (numbers[s] for s in sets)]
+    del rows, numbers
+    pa.default_memory_pool().release_unused()  # else the driver keeps the room of all terms
     return chosen, FactorizationMachine(len(chosen)).fit(sets, target)
 
 
