op13_personal_data: search texts for marks once instead of trying every word

Symptom: Finding personal data took 238 CPU seconds per GB on 0.51 GB of documents, 204 of every 236 task seconds in Python.
Evidence: Three expressions each read the whole text twice; those for IP addresses and marked words tried a match at nearly every character, which took 2.9 of 3.7 s on 12,000 texts.
Fix: One expression now looks for a digit, @ or bracket; word beginnings are looked up only there, and IP addresses and card numbers are searched only in runs of such words.
Effect: at 0.6 GB of input CPU 349 -> 234 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2146 -> 629 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 208 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -35,8 +35,8 @@ PHONE_CHARS = re.compile(r"[+0-9\x20()./-]+")
 SEPARATED = re.compile(r"[^0-9]+")
 AT = re.compile(r"@|[\[(]at[\])]", re.IGNORECASE)
 
-# Words that may belong to personal data: those with a digit, @ or bracket.
-MARKED = re.compile(r"(?<!\S)[^\s0-9@\[(]*+[0-9@\[(]\S*+")
+# Words that may belong to personal data have a digit, @ or bracket: the first of these, and the rest of the word.
+MARKED = re.compile(r"[0-9@\[(]\S*+")
 EDGES = ".,;:!?\"'#$%&*|<>="  # around a word, no part of it
 LONGEST_WORD = 100  # characters; a longer word is no personal data in any notation
 LONGEST_RUN = 12  # words of a run in the labelled table
@@ -87,26 +87,38 @@ def find_emails(text: str) -> Iterator[re.Match]:
         at = text.find("@", stop)
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, stop) of what the patterns find, by kind and start, in code points."""
-    found = [("email", *m.span()) for m in find_emails(text)]
-    for kind, pattern in zip(KINDS[1:], (IP, CARD, PHONE)):
-        found += [(kind, *m.span()) for m in pattern.finditer(text) if is_valid(kind, m[0])]
-    return found
-
+def marked_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """(start, stop) of marked words that follow each other with nothing but white space between them.
 
-def marked_runs(text: str) -> Iterator[list[re.Match]]:
-    """Marked words that follow each other with nothing but white space between them."""
-    run: list[re.Match] = []
+    The text is searched for marks only; where a word begins is looked up once a mark is found in it.
+    """
+    run: list[tuple[int, int]] = []
+    stop = 0
     for match in MARKED.finditer(text):
-        if run and not text[run[-1].end():match.start()].isspace():
+        *unmarked, beginning = f"{text[stop:match.start()]}|".rsplit(None, 1)
+        if run and unmarked:
             yield run
             run = []
-        run.append(match)
+        stop = match.end()
+        run.append((match.start() + 1 - len(beginning), stop))
     if run:
         yield run
 
 
+def pattern_spans(text: str, runs: Sequence[list[tuple[int, int]]] | None = None) -> list[tuple[str, int, int]]:
+    """(kind, start, stop) of what the patterns find, by kind and start, in code points.
+
+    ``runs`` are the text's :func:`marked_runs`. An IP address or card number
+    lies within one of them, so nothing else is searched for these.
+    """
+    found = [("email", *m.span()) for m in find_emails(text)]
+    marked = [(run[0][0], run[-1][1]) for run in (marked_runs(text) if runs is None else runs)
+              if run[-1][1] - run[0][0] >= len("1.1.1.1")]
+    for kind, pattern, parts in (("ip", IP, marked), ("card", CARD, marked), ("phone", PHONE, [(0, len(text))])):
+        found += [(kind, *m.span()) for part in parts for m in pattern.finditer(text, *part) if is_valid(kind, m[0])]
+    return found
+
+
 def shapes(word: str) -> tuple[str, str, str, str]:
     """A word's shape with the lengths of its numbers, the shape without them, its number of digits, and its marks."""
     return short_shapes(word) if len(word) <= LONGEST_WORD else ("long",) * 4
@@ -138,13 +150,14 @@ def cover(text: str, spans: Sequence[tuple[str, int, int]]) -> np.ndarray:
 
 def tag_runs(text: str) -> list[tuple[list[str], list[int]]]:
     """The words and tags of every short run of marked words, as the patterns see them."""
-    spans, tagged = pattern_spans(text), []
+    runs = list(marked_runs(text))
+    spans, tagged = pattern_spans(text, runs), []
     covered = cover(text, spans)
-    for run in marked_runs(text):
-        if len(run) <= LONGEST_RUN and all(len(m[0]) <= LONGEST_WORD for m in run):
-            inside = [int(covered[m.start():m.end()].max()) for m in run]
-            tagged.append(([m[0] for m in run], [1 + 2 * KINDS.index(spans[s - 1][0]) + (s in inside[:i]) if s else 0
-                                                 for i, s in enumerate(inside)]))
+    for run in runs:
+        if len(run) <= LONGEST_RUN and all(stop - start <= LONGEST_WORD for start, stop in run):
+            inside = [int(covered[start:stop].max()) if spans else 0 for start, stop in run]
+            tags = [1 + 2 * KINDS.index(spans[s - 1][0]) + (s in inside[:i]) if s else 0 for i, s in enumerate(inside)]
+            tagged.append(([text[start:stop] for start, stop in run], tags))
     return tagged
 
 
@@ -204,14 +217,14 @@ def learn_notations(examples: Sequence[tuple[list[str], list[int]]]) -> Conditio
     return ConditionalRandomField(FOLLOWS, DOUBT).fit([word_features(words) for words, _ in table], [tags for _, tags in table])
 
 
-def learned_spans(run: list[re.Match], tags: Sequence[int]) -> Iterator[tuple[str, int, int]]:
+def learned_spans(text: str, run: list[tuple[int, int]], tags: Sequence[int]) -> Iterator[tuple[str, int, int]]:
     """The spans that the tags of a run mark, without the marks around words."""
     for first in (i for i, tag in enumerate(tags) if tag % 2):
         stop = first + 1
         while stop < len(tags) and tags[stop] == tags[first] + 1:
             stop += 1
-        value = run[0].string[run[first].start():run[stop - 1].end()]
-        start = run[first].start() + len(value) - len(value.lstrip(EDGES))
+        value = text[run[first][0]:run[stop - 1][1]]
+        start = run[first][0] + len(value) - len(value.lstrip(EDGES))
         kind, value = KINDS[tags[first] // 2], value.strip(EDGES)
         if value and is_valid(kind, value):
             yield kind, start, start + len(value)
@@ -237,15 +250,16 @@ def find_personal_data(documents: DataFrame, examples: Sequence[tuple[list[str],
 
         def compute(texts):
             texts = [(t or b"").decode() for t in texts]
-            by_pattern = [pattern_spans(t) for t in texts]
+            marked = [list(marked_runs(t)) for t in texts]
+            by_pattern = [pattern_spans(t, runs) for t, runs in zip(texts, marked)]
             found, covers = [[(*s, False) for s in spans] for spans in by_pattern], {}
-            runs = [(i, run) for i, t in enumerate(texts) for run in marked_runs(t)] if field else []
-            features = [word_features([m[0] for m in run]) for _, run in runs]
+            runs = [(i, run) for i, of_text in enumerate(marked) for run in of_text] if field else []
+            features = [word_features([texts[i][start:stop] for start, stop in run]) for i, run in runs]
             for (i, run), tags in zip(runs, field.decode(features) if field else []):
                 if tags.any():
                     if i not in covers:
                         covers[i] = cover(texts[i], by_pattern[i])
-                    found[i] += [(*s, True) for s in learned_spans(run, tags) if not covers[i][s[1]:s[2]].any()]
+                    found[i] += [(*s, True) for s in learned_spans(texts[i], run, tags) if not covers[i][s[1]:s[2]].any()]
             return [[[dict(zip(("kind", "start", "stop", "learned"), s)) for s in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))]
                      for spans in found]]
 

@@ -117,3 +117,40 @@ def test_decoding_finds_the_likeliest_tags():
             parameter[place] += 1e-6
             assert (loss() - before) / 1e-6 == pytest.approx(slope[place], abs=1e-3)
             parameter[place] -= 1e-6
+
+
+def test_marked_runs_are_whole_words_with_only_white_space_between():
+    rng = random.Random(4)
+    pieces = ["1", "23", "@", "[", "(", "a", "bc", ".", "\xe9", " ", " ", "\n", "\xa0", " ", "\x1c"]
+    for text in ["", " ", "ab", "1", *("".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(20_000))]:
+        words = [(bool(re.search(r"[0-9@\[(]", m[0])), m.span()) for m in re.finditer(r"\S+", text)]
+        expected = [[span for _, span in run] for marked, run in itertools.groupby(words, lambda w: w[0]) if marked]
+        assert list(personal_data.marked_runs(text)) == expected
+
+
+def test_numbers_are_searched_only_in_runs_of_marked_words(monkeypatch):
+    read = []
+
+    class Noted:
+        def __init__(self, pattern):
+            self.pattern = pattern
+
+        def finditer(self, text, start=0, stop=None):
+            read.append(text[start:stop])
+            return self.pattern.finditer(text, start, len(text) if stop is None else stop)
+
+    text = "words " * 1000 + "from 10.1.20.255, card 4539 5787 6362 1486 " + "words " * 1000 + "in 2019"
+    expected = plain_spans(text)
+    for name in ("IP", "CARD"):
+        monkeypatch.setattr(personal_data, name, Noted(getattr(personal_data, name)))
+    assert personal_data.pattern_spans(text) == expected
+    assert read == ["10.1.20.255,", "4539 5787 6362 1486"] * 2
+
+
+def test_null_empty_and_repeated_rows_are_searched_each_on_its_own(spark):
+    address = make_up(random.Random(9))["email"]
+    rows = [(1, f"to {address}"), (1, f"to {address}"), (None, f"to {address}"), (2, None), (2, ""), (3, " \n"), (3, "(")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = [(r.row.doc_id, r.row.text, [(s.kind, s.start, s.stop, s.learned) for s in r.spans]) for r in found.collect()]
+    expected = [(i, text, [("email", 3, 3 + len(address), False)] if text and address in text else []) for i, text in rows]
+    assert sorted(spans, key=str) == sorted(expected, key=str)
