@@ -103,3 +103,10 @@ def test_numbering_shuffles_the_rows_once(spark, tables):
     assert _row_shuffles(spark, accounts.number_account_ops(ops), "op_id") == 1
     # Deposits and withdrawals are numbered, then brought together: two shuffles of either.
     assert _row_shuffles(spark, accounts.pair_deposits_withdrawals(ops), "op_id") == 4
+
+
+def test_running_target_shuffles_large_amounts_once(spark, tables):
+    """Only small amounts are counted by value; the others go to their customer, from each task no more than can matter."""
+    plan = _plan(sales.min_purchases_to_target(spark.read.parquet(f"{tables}/purchases.parquet")))
+    assert "GreaterThanOrEqual(amount,3.17)" in plan and "Or(IsNull(amount),LessThan(amount,3.17))" in plan
+    assert plan.count("row_number(), 635, Partial") == 1

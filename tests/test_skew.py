@@ -6,7 +6,9 @@ would put the hot key in one task), on made-up rows.
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -82,3 +84,19 @@ def test_running_target_keeps_null_group(spark):
     df = spark.createDataFrame([(None, 5.0), (None, 6.0), (1, 2.0)], "g long, v double")
     out = {r.g: r.m for r in min_rows_to_target(df, ["g"], "v", 10, name="m").collect()}
     assert out == {None: 2, 1: -1}
+
+
+@pytest.mark.parametrize("target", [0, 0.01, 10.004, 1000, 2490, 2491, 1_000_000])
+def test_exact_running_target_equals_adding_one_by_one(spark, target):
+    # Made-up amounts in cents: spread ones, one repeated far more often than can matter, tiny, refunded and missing ones.
+    rng = random.Random(7)
+    cents = {None: [1, 100_000], 1: [rng.randint(1, 200_000) for _ in range(3000)], 2: [31_700] * 2000, 3: [317] * 400 + [316] * 400,
+             4: [99] * 3000, 5: [None, None, -500, 0], 6: [100_000, None], 7: [99_999], 8: [1] * 50 + [249_100 - 50]}
+    rows = [(g, None if c is None else c / 100) for g, amounts in cents.items() for c in amounts]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    got = {r.g: r.m for r in min_rows_to_target(df, ["g"], "v", target, name="m", exact_type="decimal(18,2)").collect()}
+    expected = {}
+    for g, amounts in cents.items():
+        sums = itertools.accumulate(sorted((c for c in amounts if c and c > 0), reverse=True))
+        expected[g] = next((n for n, total in enumerate(sums, 1) if total >= round(target * 100, 1)), -1)
+    assert got == expected
